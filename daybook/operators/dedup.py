@@ -20,16 +20,22 @@ def keep_first(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFr
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def tie_break(df: DataFrame, exclude: list[str]) -> list[Column]:
+    """Every other column, ascending with nulls first: rows that tie on the chosen order
+    are then picked the same way on every run, and the pick is always a whole row."""
+    return [F.col(c).asc_nulls_first() for c in df.columns if c not in exclude and not c.startswith("_")]
+
+
 def latest_version(snapshots: DataFrame, key: str = "order_id", date_col: str = "execution_date",
                    ts_col: str = "extracted_at") -> DataFrame:
     """Per key, the row of the latest date, and within it the earliest extraction time."""
-    return keep_first(snapshots, [key], [F.col(date_col).desc(), F.col(ts_col).asc()])
+    return keep_first(snapshots, [key], [F.col(date_col).desc(), F.col(ts_col).asc()]
+                      + tie_break(snapshots, [key, date_col, ts_col]))
 
 
-def first_version(snapshots: DataFrame, key: str = "order_id", date_col: str = "execution_date",
-                  ts_col: str = "extracted_at") -> DataFrame:
-    """Per key, the row of the earliest date, and within it the earliest extraction time."""
-    return keep_first(snapshots, [key], [F.col(date_col).asc(), F.col(ts_col).asc()])
+def earliest_extracted(rows: DataFrame, keys: list[str], ts_col: str = "extracted_at") -> DataFrame:
+    """Per ``keys``, the earliest extracted row, ties broken repeatably."""
+    return keep_first(rows, keys, [F.col(ts_col).asc()] + tie_break(rows, keys + [ts_col]))
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import iso_timestamp
 from daybook.functions.values import line_amount
-from daybook.operators.dedup import keep_first
+from daybook.operators.dedup import earliest_extracted
 from daybook.operators.surrogate import assign_surrogate_keys
 from daybook.operators.upsert import insert_skip_conflicts
 from daybook.plans.specs import (
@@ -98,7 +98,7 @@ def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[D
                    | (F.char_length("customer_id") > CUSTOMER_ID_LIMIT)).alias("_bad"))
     ok_dates = status.where(F.col("_bad") == 0).select("execution_date")
     passing = in_range.join(F.broadcast(ok_dates), "execution_date").repartition("order_id")
-    day = keep_first(passing, ["order_id", "execution_date"], [F.col("extracted_at").asc()])
+    day = earliest_extracted(passing, ["order_id", "execution_date"])
     by_order = Window.partitionBy("order_id").orderBy("execution_date")
     versions = day.select(
         F.col("order_id").cast("long").alias("order_id"),

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.dedup import keep_first, null_safe_anti_join
+from daybook.operators.dedup import earliest_extracted, keep_first
 from daybook.operators.upsert import upsert_by_key
 from daybook.plans import backfill
 from daybook.plans.daily import DailyJob, feed_to_snapshot
@@ -394,5 +394,9 @@ def first_row_per_order(spark: SparkSession, folder: str, logical_date=None) ->
     """One date's order extract with one whole row per order: the earliest extracted."""
     snapshots = read_table(spark, folder, "order_snapshots")
     d = as_date(logical_date) if logical_date is not None else extract_dates(snapshots)[1]
-    return keep_first(snapshots.where(F.col("execution_date") == F.lit(d)), ["order_id"],
-                      [F.col("extracted_at").asc()])
+    return earliest_extracted(snapshots.where(F.col("execution_date") == F.lit(d)), ["order_id"])
+
+
+def feed_head(spark: SparkSession, csv_path: str, n: int = 3) -> DataFrame:
+    """The first ``n`` data rows of a delivered order-line CSV feed, in file order."""
+    return files.csv_head(spark, csv_path, n, FEED_SCHEMA)

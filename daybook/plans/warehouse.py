@@ -24,7 +24,7 @@ from daybook.functions.values import (
     to_decimal,
     to_rounded_int,
 )
-from daybook.operators.dedup import keep_first
+from daybook.operators.dedup import earliest_extracted
 from daybook.operators.surrogate import assign_surrogate_keys
 from daybook.operators.upsert import insert_skip_conflicts, upsert_by_key
 from daybook.plans.specs import (
@@ -88,7 +88,7 @@ class Warehouse:
 
 def order_batch(extract: DataFrame) -> DataFrame:
     """One row per order of an extract: the earliest extracted, projected to the warehouse columns."""
-    first = keep_first(extract, ["order_id"], [F.col("extracted_at").asc()])
+    first = earliest_extracted(extract, ["order_id"])
     return first.select(F.col("order_id").cast("long"), "customer_id", "order_date", "shipped_date")
 
 
