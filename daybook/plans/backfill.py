@@ -100,11 +100,12 @@ def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[D
     passing = in_range.join(F.broadcast(ok_dates), "execution_date").repartition("order_id")
     day = earliest_extracted(passing, ["order_id", "execution_date"])
     by_order = Window.partitionBy("order_id").orderBy("execution_date")
+    whole = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     versions = day.select(
         F.col("order_id").cast("long").alias("order_id"),
         F.col("execution_date").alias("valid_from"),
         F.lead("execution_date").over(by_order).alias("valid_to"),
-        F.min("execution_date").over(Window.partitionBy("order_id")).alias("first_date"),
+        F.min("execution_date").over(whole).alias("first_date"),
         "customer_id", "order_date", "shipped_date",
     )
     return status, versions
@@ -153,6 +154,10 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
         "_bad", ~F.col("_fits") | (F.col("order_id").isNotNull()
                                    & (F.col("first_date").isNull()
                                       | (F.col("first_date") > F.col("execution_date")))))
+    # Checked lines are read three times below (status, numbering, write): write them once.
+    flagged_path = path_join(stage_root, "checked_lines")
+    flagged.write.mode("overwrite").parquet(flagged_path)
+    flagged = spark.read.parquet(flagged_path)
     line_status = flagged.groupBy("execution_date").agg(
         F.count_if("_bad").alias("_bad"), F.count("order_id").alias("_nonnull"))
     new_orders = known.where(F.col("first_date") >= F.lit(first)).groupBy(
@@ -193,7 +198,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
                           F.lit(now.date()).alias("processed_date"),
                           F.concat(F.date_format("execution_date", "yyyy-MM-dd"), F.lit(".1")).alias("load_id"))
     if completed:
-        warehouse.lines.write_loads(out)
+        warehouse.lines.write_loads(out, order_by="order_detail_id")
 
     # Summaries after each completed date: running sums over the per-date counts.
     start_orders = stored_orders.count() if has_stored else 0
@@ -223,9 +228,10 @@ def publish_range_reports(spark: SparkSession, warehouse: Warehouse, outcome: Ra
     """Write each completed date's summary (JSON) and priced report (CSV), two jobs in all.
 
     The report of date d joins the lines stored by d with each order's version
-    in force at d. Both sides are expanded to the completed dates they belong
-    to, then joined on (order_id, date); the output is partitioned by date and
-    sorted by order within each date.
+    in force at d. Lines and versions are joined on order_id first (a few pairs
+    per order); only then is each pair expanded to the completed dates it
+    covers, so nothing is multiplied by the number of dates before the join.
+    The output is partitioned by date and sorted by order within each date.
     """
     completed = outcome.completed
     if not completed:
@@ -241,17 +247,17 @@ def publish_range_reports(spark: SparkSession, warehouse: Warehouse, outcome: Ra
                    .join(firsts, "order_id", "left")
                    .select(*ORDER_COLUMNS, F.lit(None).cast("date").alias("valid_from"), "valid_to"))
         versions = earlier.unionByName(versions)
-    in_force = versions.select(
-        *ORDER_COLUMNS,
-        F.explode(F.filter(dates, lambda d: (F.col("valid_from").isNull() | (d >= F.col("valid_from")))
-                           & (F.col("valid_to").isNull() | (d < F.col("valid_to"))))).alias("date"))
-    lines = warehouse.lines.read(with_load=True).where(F.col("order_id").isNotNull())
-    load_date = F.to_date(F.substring_index(F.col("load_id"), ".", 1))
-    lines_at = lines.select(
+    lines = warehouse.lines.read(with_load=True).where(F.col("order_id").isNotNull()).select(
         "order_id", "product_id", "unit_price", "quantity", "discount",
-        F.explode(F.filter(dates, lambda d: d >= load_date)).alias("date"))
-    report = in_force.join(lines_at, ["order_id", "date"]).select(
-        "date",
+        F.to_date(F.substring_index(F.col("load_id"), ".", 1)).alias("_loaded"))
+    # Pair each line with the versions of its order that are in force on or after its load,
+    # then expand each pair to the completed dates it covers.
+    pairs = versions.join(lines, "order_id").where(
+        F.col("valid_to").isNull() | (F.col("_loaded") < F.col("valid_to")))
+    start = F.greatest(F.coalesce(F.col("valid_from"), F.col("_loaded")), F.col("_loaded"))
+    report = pairs.select(
+        F.explode(F.filter(dates, lambda d: (d >= start)
+                           & (F.col("valid_to").isNull() | (d < F.col("valid_to"))))).alias("date"),
         *[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields if f.name != "total_amount"],
         line_amount().alias("total_amount"))
     (report.repartitionByRange("date", "order_id")

@@ -90,11 +90,18 @@ class LoadTable:
                   .parquet(self.path))
         return df if with_load else df.drop(self.load_column)
 
-    def write_loads(self, df: DataFrame) -> None:
-        """Write rows that carry their ``load_id``, replacing exactly those loads."""
+    def write_loads(self, df: DataFrame, order_by: str | None = None) -> None:
+        """Write rows that carry their ``load_id``, replacing exactly those loads.
+
+        With ``order_by`` the rows are range-partitioned on (load, order_by)
+        first, so each task writes the files of one or two loads instead of a
+        small file for every load.
+        """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        (df.select(*cols, F.col(self.load_column).cast("string"))
-           .write.mode("overwrite")
+        out = df.select(*cols, F.col(self.load_column).cast("string"))
+        if order_by:
+            out = out.repartitionByRange(self.load_column, order_by)
+        (out.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(self.load_column)
            .parquet(self.path))
