@@ -400,3 +400,9 @@ def first_row_per_order(spark: SparkSession, folder: str, logical_date=None) ->
 def feed_head(spark: SparkSession, csv_path: str, n: int = 3) -> DataFrame:
     """The first ``n`` data rows of a delivered order-line CSV feed, in file order."""
     return files.csv_head(spark, csv_path, n, FEED_SCHEMA)
+
+
+def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of the source database, as the daily extract discovers them."""
+    database = catalog.register_parquet_database(spark, folder, SOURCE_TABLES)
+    return spark.createDataFrame([(t,) for t in catalog.list_tables(spark, database)], "table_name string")

@@ -1,0 +1,3 @@
+-- The tables of the source database.
+SELECT * FROM (VALUES ('categories'), ('customers'), ('employees'), ('products'), ('shippers'), ('suppliers'))
+  AS t(table_name)
