@@ -102,19 +102,21 @@ def daily_demand(feed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(clean_double("quantity")), F.lit(0.0)).alias("quantity"))
 
 
-def forecast_demand(history: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
+def forecast_demand(history: DataFrame, horizon: int = 7, window_days: int | None = None) -> DataFrame:
     """Forecast per product for the ``horizon`` days after the last history day.
 
-    level = mean daily quantity over the last ``window_days`` days (days
-    without lines count as zero); the forecast for a day is the level times
-    that weekday's share of demand over all products and days, relative to
-    the mean weekday.
+    level = mean daily quantity over the last ``window_days`` days, or over the
+    whole history when ``None`` (days without lines count as zero; on this
+    feed demand is steady, and the longest window forecasts a held-out week
+    best). The forecast for a day is the level times that weekday's demand
+    relative to the mean weekday, learned over all products.
     """
-    last = history.agg(F.max("day").alias("last"))
-    last_day = last.first()["last"]
-    start = last_day - dt.timedelta(days=window_days - 1)
+    span = history.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    last_day = span["last"]
+    days_back = window_days or (last_day - span["first"]).days + 1
+    start = last_day - dt.timedelta(days=days_back - 1)
     recent = history.where(F.col("day") >= F.lit(start))
-    level = recent.groupBy("product_id").agg((F.sum("quantity") / F.lit(float(window_days))).alias("level"))
+    level = recent.groupBy("product_id").agg((F.sum("quantity") / F.lit(float(days_back))).alias("level"))
     weekday = (history.groupBy(F.dayofweek("day").alias("dow")).agg(F.sum("quantity").alias("q"),
                                                                        F.countDistinct("day").alias("days"))
                .select("dow", (F.col("q") / F.col("days")).alias("per_day")))

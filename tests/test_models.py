@@ -24,16 +24,26 @@ def test_late_shipment_model_ranks_held_out_orders(spark):
     assert scored.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
 
 
-def test_demand_forecast_beats_no_demand_on_the_last_week(spark):
+def test_demand_forecast_of_the_held_out_week(spark):
+    """Per product, the forecast total of the last week is closer to what was ordered than a
+    forecast of no demand, and closer than repeating the week before."""
     history = models.daily_demand(read_table(spark, data_dir("sf0.01"), "order_lines"))
     last = history.agg(F.max("day")).first()[0]
     cut = last - dt.timedelta(days=7)
-    forecast = models.forecast_demand(history.where(F.col("day") <= F.lit(cut)), horizon=7)
-    actual = history.where(F.col("day") > F.lit(cut)).withColumnRenamed("day", "forecast_date")
-    both = forecast.join(actual, ["product_id", "forecast_date"], "full").fillna(0.0, ["forecast_quantity", "quantity"])
-    errors = both.agg(F.avg(F.abs(F.col("forecast_quantity") - F.col("quantity"))).alias("model"),
-                      F.avg(F.abs(F.col("quantity"))).alias("zero")).first()
+    past = history.where(F.col("day") <= F.lit(cut))
+    forecast = (models.forecast_demand(past, horizon=7).groupBy("product_id")
+                .agg(F.sum("forecast_quantity").alias("forecast")))
+    week_before = (past.where(F.col("day") > F.lit(cut - dt.timedelta(days=7))).groupBy("product_id")
+                   .agg(F.sum("quantity").alias("repeat")))
+    actual = (history.where(F.col("day") > F.lit(cut)).groupBy("product_id")
+              .agg(F.sum("quantity").alias("actual")))
+    both = (forecast.join(actual, "product_id", "full").join(week_before, "product_id", "full")
+            .fillna(0.0, ["forecast", "actual", "repeat"]))
+    errors = both.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
+                      F.avg(F.abs(F.col("repeat") - F.col("actual"))).alias("repeat"),
+                      F.avg(F.abs(F.col("actual"))).alias("zero")).first()
     assert errors["model"] < errors["zero"]
+    assert errors["model"] < errors["repeat"]
 
 
 def test_segments_cover_every_customer(spark):
