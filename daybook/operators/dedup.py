@@ -27,14 +27,24 @@ def tie_break(df: DataFrame, exclude: list[str]) -> list[Column]:
 
 
 def latest_version(snapshots: DataFrame, key: str = "order_id", date_col: str = "execution_date",
-                   ts_col: str = "extracted_at") -> DataFrame:
-    """Per key, the row of the latest date, and within it the earliest extraction time."""
+                   ts_col: str = "extracted_at", cols: list[str] | None = None) -> DataFrame:
+    """Per key, the row of the latest date, and within it the earliest extraction time.
+
+    With ``cols`` only the key, date, time and those columns (in table order)
+    are kept, so the scan reads nothing else.
+    """
+    if cols is not None:
+        keep = [key, date_col, ts_col]
+        snapshots = snapshots.select(*keep, *[c for c in snapshots.columns if c in cols and c not in keep])
     return keep_first(snapshots, [key], [F.col(date_col).desc(), F.col(ts_col).asc()]
                       + tie_break(snapshots, [key, date_col, ts_col]))
 
 
-def earliest_extracted(rows: DataFrame, keys: list[str], ts_col: str = "extracted_at") -> DataFrame:
-    """Per ``keys``, the earliest extracted row, ties broken repeatably."""
+def earliest_extracted(rows: DataFrame, keys: list[str], ts_col: str = "extracted_at",
+                       cols: list[str] | None = None) -> DataFrame:
+    """Per ``keys``, the earliest extracted row, ties broken repeatably (by ``cols`` when given)."""
+    if cols is not None:
+        rows = rows.select(*keys, ts_col, *[c for c in rows.columns if c in cols and c not in keys + [ts_col]])
     return keep_first(rows, keys, [F.col(ts_col).asc()] + tie_break(rows, keys + [ts_col]))
 
 

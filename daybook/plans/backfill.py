@@ -98,7 +98,7 @@ def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[D
                    | (F.char_length("customer_id") > CUSTOMER_ID_LIMIT)).alias("_bad"))
     ok_dates = status.where(F.col("_bad") == 0).select("execution_date")
     passing = in_range.join(F.broadcast(ok_dates), "execution_date").repartition("order_id")
-    day = earliest_extracted(passing, ["order_id", "execution_date"])
+    day = earliest_extracted(passing, ["order_id", "execution_date"], cols=ORDER_COLUMNS[1:])
     by_order = Window.partitionBy("order_id").orderBy("execution_date")
     whole = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     versions = day.select(

@@ -1,14 +1,7 @@
 -- First and last order date, orders and revenue per customer.
 WITH current AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY order_id
-      ORDER BY execution_date DESC, extracted_at,
-               customer_id NULLS FIRST, employee_id NULLS FIRST, order_date NULLS FIRST,
-               required_date NULLS FIRST, shipped_date NULLS FIRST, ship_via NULLS FIRST,
-               freight NULLS FIRST, ship_name NULLS FIRST, ship_address NULLS FIRST,
-               ship_city NULLS FIRST, ship_region NULLS FIRST, ship_postal_code NULLS FIRST,
-               ship_country NULLS FIRST) AS rn
+  SELECT order_id, customer_id, order_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY execution_date DESC, extracted_at, customer_id NULLS FIRST, order_date NULLS FIRST) AS rn
     FROM order_snapshots)
   WHERE rn = 1
 ), sales AS (

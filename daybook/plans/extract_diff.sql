@@ -6,11 +6,7 @@ sa AS (
     SELECT *, row_number() OVER (
       PARTITION BY order_id
       ORDER BY execution_date DESC, extracted_at,
-               customer_id NULLS FIRST, employee_id NULLS FIRST, order_date NULLS FIRST,
-               required_date NULLS FIRST, shipped_date NULLS FIRST, ship_via NULLS FIRST,
-               freight NULLS FIRST, ship_name NULLS FIRST, ship_address NULLS FIRST,
-               ship_city NULLS FIRST, ship_region NULLS FIRST, ship_postal_code NULLS FIRST,
-               ship_country NULLS FIRST) AS rn
+               customer_id NULLS FIRST, order_date NULLS FIRST, shipped_date NULLS FIRST) AS rn
     FROM order_snapshots WHERE execution_date <= (SELECT a FROM ab))
   WHERE rn = 1),
 sb AS (
@@ -18,11 +14,7 @@ sb AS (
     SELECT *, row_number() OVER (
       PARTITION BY order_id
       ORDER BY execution_date DESC, extracted_at,
-               customer_id NULLS FIRST, employee_id NULLS FIRST, order_date NULLS FIRST,
-               required_date NULLS FIRST, shipped_date NULLS FIRST, ship_via NULLS FIRST,
-               freight NULLS FIRST, ship_name NULLS FIRST, ship_address NULLS FIRST,
-               ship_city NULLS FIRST, ship_region NULLS FIRST, ship_postal_code NULLS FIRST,
-               ship_country NULLS FIRST) AS rn
+               customer_id NULLS FIRST, order_date NULLS FIRST, shipped_date NULLS FIRST) AS rn
     FROM order_snapshots WHERE execution_date <= (SELECT b FROM ab))
   WHERE rn = 1)
 SELECT sb.order_id, CASE WHEN sa.order_id IS NULL THEN 'inserted' ELSE 'updated' END AS change

@@ -16,9 +16,9 @@ from daybook.session import new_workspace, path_join
 KEY_COLUMNS = ["order_id", "execution_date", "extracted_at"]
 
 
-def day_versions(snapshots: DataFrame) -> DataFrame:
-    """Per order and extract date, the earliest extracted row."""
-    return earliest_extracted(snapshots, ["order_id", "execution_date"])
+def day_versions(snapshots: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Per order and extract date, the earliest extracted row (with ``cols`` only, when given)."""
+    return earliest_extracted(snapshots, ["order_id", "execution_date"], cols=cols)
 
 
 def order_change_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -46,9 +46,9 @@ def order_change_history(spark: SparkSession, folder: str, target: str | None =
     return spark.read.parquet(target)
 
 
-def state_at(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
+def state_at(snapshots: DataFrame, as_of: dt.date, cols: list[str]) -> DataFrame:
     """Per order extracted by ``as_of``: its row from the latest such date, earliest extracted."""
-    return latest_version(snapshots.where(F.col("execution_date") <= F.lit(as_of)))
+    return latest_version(snapshots.where(F.col("execution_date") <= F.lit(as_of)), cols=cols)
 
 
 def extract_diff(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
@@ -61,8 +61,8 @@ def extract_diff(spark: SparkSession, folder: str, start=None, end=None) -> Data
         start = start if start is not None else last_two[-1][0]
     start, end = as_date(start), as_date(end)
     cols = ["customer_id", "order_date", "shipped_date"]
-    a = state_at(snapshots, start).select("order_id", *[F.col(c).alias(f"_a_{c}") for c in cols])
-    b = state_at(snapshots, end).select("order_id", *cols)
+    a = state_at(snapshots, start, cols).select("order_id", *[F.col(c).alias(f"_a_{c}") for c in cols])
+    b = state_at(snapshots, end, cols).select("order_id", *cols)
     same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in cols])
     joined = b.join(a.withColumn("_in_a", F.lit(True)), "order_id", "left")
     change = F.when(F.col("_in_a").isNull(), F.lit("inserted")).when(~same, F.lit("updated"))
@@ -78,7 +78,8 @@ def open_orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
     tables, without expanding orders over dates.
     """
     snapshots = read_table(spark, folder, "order_snapshots")
-    day = day_versions(snapshots).select("order_id", "execution_date", "shipped_date", "required_date")
+    day = day_versions(snapshots, ["required_date", "shipped_date"]).select(
+        "order_id", "execution_date", "shipped_date", "required_date")
     w = Window.partitionBy("order_id").orderBy("execution_date")
     v = day.select("order_id", F.col("execution_date").alias("_from"),
                    F.lead("execution_date").over(w).alias("_to"),

@@ -1,14 +1,7 @@
 -- Orders late as known on 2024-03-31: shipped after, or unshipped past, their required date.
 WITH current AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY order_id
-      ORDER BY execution_date DESC, extracted_at,
-               customer_id NULLS FIRST, employee_id NULLS FIRST, order_date NULLS FIRST,
-               required_date NULLS FIRST, shipped_date NULLS FIRST, ship_via NULLS FIRST,
-               freight NULLS FIRST, ship_name NULLS FIRST, ship_address NULLS FIRST,
-               ship_city NULLS FIRST, ship_region NULLS FIRST, ship_postal_code NULLS FIRST,
-               ship_country NULLS FIRST) AS rn
+  SELECT order_id, customer_id, required_date, shipped_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY execution_date DESC, extracted_at, customer_id NULLS FIRST, required_date NULLS FIRST, shipped_date NULLS FIRST) AS rn
     FROM order_snapshots WHERE execution_date <= DATE '2024-03-31')
   WHERE rn = 1
 )

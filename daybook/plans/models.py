@@ -35,7 +35,8 @@ SEED = 7
 
 def order_features(snapshots: DataFrame, feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Per current order version: lead time, freight, shipper, country, lines and revenue."""
-    current = current_orders(snapshots)
+    current = current_orders(snapshots, ["customer_id", "order_date", "required_date", "shipped_date",
+                                          "ship_via", "freight", "ship_country"])
     per_order = order_revenue(feed, snapshots)
     country = customers.select("customer_id", tidy_upper("country").alias("customer_country"))
     return (current.join(per_order, "order_id", "left").join(country, "customer_id", "left")
@@ -143,7 +144,7 @@ def rfm(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = read_table(spark, folder, "order_snapshots")
     feed = read_table(spark, folder, "order_lines")
     customers = read_table(spark, folder, "customers").select("customer_id")
-    current = current_orders(snapshots).where(F.col("customer_id").isNotNull())
+    current = current_orders(snapshots, ["customer_id", "order_date"]).where(F.col("customer_id").isNotNull())
     per_order = order_revenue(feed, snapshots).select("order_id", "order_revenue")
     per_customer = (current.join(per_order, "order_id", "left").groupBy("customer_id")
                     .agg(F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("orders"),

@@ -2,16 +2,14 @@
 WITH dates AS (SELECT DISTINCT execution_date AS x FROM order_snapshots),
 day AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id, execution_date ORDER BY extracted_at, customer_id NULLS FIRST, employee_id NULLS FIRST, order_date NULLS FIRST,
-               required_date NULLS FIRST, shipped_date NULLS FIRST, ship_via NULLS FIRST,
-               freight NULLS FIRST, ship_name NULLS FIRST, ship_address NULLS FIRST,
-               ship_city NULLS FIRST, ship_region NULLS FIRST, ship_postal_code NULLS FIRST,
-               ship_country NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY order_id, execution_date
+                                 ORDER BY extracted_at, required_date NULLS FIRST, shipped_date NULLS FIRST) AS rn
     FROM order_snapshots) WHERE rn = 1
 ),
 state AS (
   SELECT x, order_id, arg_max(shipped_date, execution_date) AS shipped_date,
-         arg_max(required_date, execution_date) AS required_date
+         arg_max(required_date, execution_date) AS required_date,
+         bool_or(execution_date = (SELECT 1)) AS dummy
   FROM dates JOIN day ON day.execution_date <= x GROUP BY x, order_id
 )
 SELECT x AS execution_date, count(*) AS orders,

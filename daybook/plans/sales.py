@@ -32,11 +32,15 @@ from daybook.plans.specs import FEED_COLUMNS, read_table
 from daybook.session import new_workspace, path_join
 
 
-def current_orders(snapshots: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """One row per order: the current version, optionally as known on ``as_of``."""
+def current_orders(snapshots: DataFrame, cols: list[str], as_of: dt.date | None = None) -> DataFrame:
+    """One row per order: the current version, optionally as known on ``as_of``, with ``cols``.
+
+    Only the key columns and ``cols`` are read; rows that tie on date and
+    extraction time are told apart by ``cols``, which are all a caller sees.
+    """
     if as_of is not None:
         snapshots = snapshots.where(F.col("execution_date") <= F.lit(as_of))
-    return latest_version(snapshots)
+    return latest_version(snapshots, cols=cols)
 
 
 def sales_lines(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def sales_lines(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def sales_with_orders(feed: DataFrame, snapshots: DataFrame, cols: list[str]) -> DataFrame:
     """Sales lines joined to the current version of their order (columns ``cols``)."""
-    current = current_orders(snapshots).select("order_id", *cols)
+    current = current_orders(snapshots, cols).select("order_id", *cols)
     lines = feed.select(*FEED_COLUMNS).distinct().withColumn("amount", sales_amount())
     return lines.join(current, "order_id", "inner")
 
@@ -95,7 +99,7 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders (current versions), their sales lines and revenue per month of order date."""
     snapshots, feed = _inputs(spark, folder)
-    current = current_orders(snapshots).select("order_id", "order_date")
+    current = current_orders(snapshots, ["order_date"]).select("order_id", "order_date")
     per_order = order_revenue(feed, snapshots)
     return (current.join(per_order, "order_id", "left")
             .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
@@ -125,7 +129,8 @@ def shipper_performance(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = read_table(spark, folder, "order_snapshots")
     shippers = read_table(spark, folder, "shippers").select(
         F.col("shipper_id").alias("ship_via"), "company_name")
-    grouped = current_orders(snapshots).groupBy("ship_via").agg(
+    cols = ["order_date", "required_date", "shipped_date", "ship_via", "freight"]
+    grouped = current_orders(snapshots, cols).groupBy("ship_via").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("shipped_date").alias("shipped_orders"),
         F.avg(F.datediff("shipped_date", "order_date").cast("double")).alias("avg_days_to_ship"),
@@ -140,7 +145,7 @@ def late_shipments(spark: SparkSession, folder: str, as_of=dt.date(2024, 3, 31))
     """Orders shipped after their required date, or unshipped past it, as known on ``as_of``."""
     as_of = dt.date.fromisoformat(str(as_of)) if not isinstance(as_of, dt.date) else as_of
     snapshots = read_table(spark, folder, "order_snapshots")
-    current = current_orders(snapshots, as_of)
+    current = current_orders(snapshots, ["customer_id", "required_date", "shipped_date"], as_of)
     late = current.where(F.col("required_date").isNotNull() & (
         (F.col("shipped_date") > F.col("required_date"))
         | (F.col("shipped_date").isNull() & (F.col("required_date") < F.lit(as_of)))))
@@ -151,7 +156,7 @@ def late_shipments(spark: SparkSession, folder: str, as_of=dt.date(2024, 3, 31))
 
 def employee_revenue(snapshots: DataFrame, feed: DataFrame) -> DataFrame:
     """Per employee_id of the current versions: orders and revenue of their sales lines."""
-    current = current_orders(snapshots).select("order_id", "employee_id")
+    current = current_orders(snapshots, ["employee_id"]).select("order_id", "employee_id")
     per_order = order_revenue(feed, snapshots).select("order_id", "order_revenue")
     return (current.join(per_order, "order_id", "left").groupBy("employee_id")
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -197,7 +202,8 @@ def order_fact_table(spark: SparkSession, folder: str, target: str | None = None
     products = read_table(spark, folder, "products").select(
         F.col("product_id").cast("int").alias("product_id"), "category_id", "supplier_id")
     lines = feed.select(*FEED_COLUMNS).distinct()
-    current = current_orders(snapshots).select("order_id", "customer_id", "employee_id", "ship_via", "order_date")
+    cols = ["customer_id", "employee_id", "order_date", "ship_via"]
+    current = current_orders(snapshots, cols).select("order_id", *cols)
     fact = lines.join(current, "order_id", "inner")
     fact = fact.join(customers, "customer_id", "left")
     fact = join_dimension(fact, products, "product_id", "left")
@@ -211,8 +217,8 @@ def order_fact_table(spark: SparkSession, folder: str, target: str | None = None
 def customer_first_last_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: first and last order date, orders (current versions) and revenue."""
     snapshots, feed = _inputs(spark, folder)
-    current = current_orders(snapshots).where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id", "order_date")
+    current = current_orders(snapshots, ["customer_id", "order_date"]).where(
+        F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
     per_order = order_revenue(feed, snapshots).select("order_id", "order_revenue")
     return (current.join(per_order, "order_id", "left").groupBy("customer_id")
             .agg(F.min("order_date").alias("first_order_date"),
@@ -224,7 +230,7 @@ def customer_first_last_order(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by month of first order, and how many are active in each later month."""
     snapshots = read_table(spark, folder, "order_snapshots")
-    current = current_orders(snapshots).where(
+    current = current_orders(snapshots, ["customer_id", "order_date"]).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     active = current.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
@@ -246,8 +252,8 @@ def customer_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     date are numbered and summed locally, then offset by that prefix.
     """
     snapshots, feed = _inputs(spark, folder)
-    current = current_orders(snapshots).where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id", "order_date")
+    current = current_orders(snapshots, ["customer_id", "order_date"]).where(
+        F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
     orders = current.join(order_revenue(feed, snapshots).select("order_id", "order_revenue"), "order_id")
     # Null dates sort last: give them a date after every real one.
     day = F.coalesce(F.col("order_date"), F.lit(dt.date(9999, 12, 31))).alias("_day")
@@ -271,8 +277,8 @@ def customer_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def top_orders_per_customer(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
     """Each customer's ``top`` orders by revenue; ties go to the smaller order_id."""
     snapshots, feed = _inputs(spark, folder)
-    current = current_orders(snapshots).where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id")
+    current = current_orders(snapshots, ["customer_id"]).where(
+        F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     orders = current.join(order_revenue(feed, snapshots).select("order_id", "order_revenue"), "order_id")
     w = Window.partitionBy("customer_id").orderBy(F.col("order_revenue").desc(), F.col("order_id").asc())
     return (orders.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -287,7 +293,7 @@ def days_between_orders(spark: SparkSession, folder: str) -> DataFrame:
     day), and is 0 when every order falls on one date.
     """
     snapshots = read_table(spark, folder, "order_snapshots")
-    current = current_orders(snapshots).where(
+    current = current_orders(snapshots, ["customer_id", "order_date"]).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_day = current.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("customer_id").orderBy("order_date")
@@ -306,8 +312,8 @@ def customer_id_repair(spark: SparkSession, folder: str) -> DataFrame:
     customer equal to it after trimming outer white space and upper-casing (else null)."""
     snapshots = read_table(spark, folder, "order_snapshots")
     customers = read_table(spark, folder, "customers").select("customer_id")
-    current = current_orders(snapshots).where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id")
+    current = current_orders(snapshots, ["customer_id"]).where(
+        F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     unmatched = current.join(customers, "customer_id", "left_anti")
     candidates = (customers.groupBy(tidy_upper("customer_id").alias("_norm"))
                   .agg(F.count(F.lit(1)).alias("_n"), F.min("customer_id").alias("_cid"))
@@ -386,7 +392,8 @@ def reorder_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def freight_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and freight of the current versions per ship country, without case or outer spaces."""
     snapshots = read_table(spark, folder, "order_snapshots")
-    return current_orders(snapshots).groupBy(tidy_upper("ship_country").alias("country")).agg(
+    return current_orders(snapshots, ["freight", "ship_country"]).groupBy(
+        tidy_upper("ship_country").alias("country")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(F.col("freight").cast("double")), F.lit(0.0)).alias("total_freight"),
         F.avg(F.col("freight").cast("double")).alias("avg_freight"))

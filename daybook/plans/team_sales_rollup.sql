@@ -4,11 +4,7 @@ WITH RECURSIVE current AS (
     SELECT *, row_number() OVER (
       PARTITION BY order_id
       ORDER BY execution_date DESC, extracted_at,
-               customer_id NULLS FIRST, employee_id NULLS FIRST, order_date NULLS FIRST,
-               required_date NULLS FIRST, shipped_date NULLS FIRST, ship_via NULLS FIRST,
-               freight NULLS FIRST, ship_name NULLS FIRST, ship_address NULLS FIRST,
-               ship_city NULLS FIRST, ship_region NULLS FIRST, ship_postal_code NULLS FIRST,
-               ship_country NULLS FIRST) AS rn
+               employee_id NULLS FIRST) AS rn
     FROM order_snapshots WHERE true)
   WHERE rn = 1),
 sales AS (

@@ -88,7 +88,7 @@ class Warehouse:
 
 def order_batch(extract: DataFrame) -> DataFrame:
     """One row per order of an extract: the earliest extracted, projected to the warehouse columns."""
-    first = earliest_extracted(extract, ["order_id"])
+    first = earliest_extracted(extract, ["order_id"], cols=ORDER_COLUMNS[1:])
     return first.select(F.col("order_id").cast("long"), "customer_id", "order_date", "shipped_date")
 
 
