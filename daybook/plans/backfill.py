@@ -224,7 +224,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
 
 
 def publish_range_reports(spark: SparkSession, warehouse: Warehouse, outcome: RangeOutcome,
-                          reports_root: str) -> None:
+                          reports_root: str, compression: str | None = "gzip") -> None:
     """Write each completed date's summary (JSON) and priced report (CSV), two jobs in all.
 
     The report of date d joins the lines stored by d with each order's version
@@ -232,6 +232,8 @@ def publish_range_reports(spark: SparkSession, warehouse: Warehouse, outcome: Ra
     per order); only then is each pair expanded to the completed dates it
     covers, so nothing is multiplied by the number of dates before the join.
     The output is partitioned by date and sorted by order within each date.
+    A range holds one whole report per date, so the CSV files are compressed
+    by default (``compression=None`` writes plain text).
     """
     completed = outcome.completed
     if not completed:
@@ -254,13 +256,17 @@ def publish_range_reports(spark: SparkSession, warehouse: Warehouse, outcome: Ra
     # then expand each pair to the completed dates it covers.
     pairs = versions.join(lines, "order_id").where(
         F.col("valid_to").isNull() | (F.col("_loaded") < F.col("valid_to")))
+    # Range-partition the pairs by order (a few rows per order) before expanding them: each
+    # task then writes, for every date, one file covering its own span of orders, and the
+    # expanded rows are only sorted inside their task, never shuffled.
+    pairs = pairs.repartitionByRange("order_id")
     start = F.greatest(F.coalesce(F.col("valid_from"), F.col("_loaded")), F.col("_loaded"))
     report = pairs.select(
         F.explode(F.filter(dates, lambda d: (d >= start)
                            & (F.col("valid_to").isNull() | (d < F.col("valid_to"))))).alias("date"),
         *[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields if f.name != "total_amount"],
         line_amount().alias("total_amount"))
-    (report.repartitionByRange("date", "order_id")
-     .sortWithinPartitions("date", "order_id")
-     .write.mode("overwrite").options(**files.CSV_OPTIONS).partitionBy("date")
+    (report.sortWithinPartitions("date", "order_id")
+     .write.mode("overwrite").options(**files.CSV_OPTIONS)
+     .option("compression", compression or "none").partitionBy("date")
      .csv(path_join(reports_root, "orders_with_details")))
