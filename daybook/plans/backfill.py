@@ -53,7 +53,7 @@ from daybook.plans.warehouse import (
     line_order,
 )
 from daybook.session import path_join
-from daybook.sources import files
+from daybook.sources import files, fs
 
 
 @dataclass
@@ -123,7 +123,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
     """
     first, last = as_date(first), as_date(last)
     now = as_utc(now)
-    warehouse.ensure()
+    warehouse.lines.ensure()
     stage_root = stage_root or path_join(warehouse.root, "_stage", f"{first}_{last}")
 
     # Orders: day versions of the passing batches, written once to cut the lineage.
@@ -136,7 +136,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
     stored_orders = warehouse.orders.read(version_before)
     stored_lines = warehouse.lines.read(with_load=True)
     has_stored = version_before is not None and stored_orders.limit(1).count() > 0
-    has_stored_lines = stored_lines.limit(1).count() > 0
+    has_stored_lines = fs.has_data_files(spark, warehouse.lines.path) and stored_lines.limit(1).count() > 0
 
     latest = versions.where(F.col("valid_to").isNull())
     known = latest.select("order_id", "first_date")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -85,10 +85,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def fit_and_keep(pipeline: Pipeline, training: DataFrame, label: str) -> PipelineModel:
+    """Fit, save the model to the shared folder, and use the saved copy.
+
+    The saved copy carries no training summary; a summary holds the session,
+    which cannot be shipped to tasks once the session has used observations.
+    """
+    model = pipeline.fit(training)
+    path = path_join(new_workspace(training.sparkSession, label), "model")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def late_shipment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every open order with its probability of shipping after its required date."""
     training, open_orders = late_shipment_training(spark, folder)
-    model = late_shipment_pipeline().fit(materialize(training, "late-model"))
+    model = fit_and_keep(late_shipment_pipeline(), materialize(training, "late-model"), "late-model")
     scored = model.transform(open_orders)
     return scored.select("order_id", "customer_id", "order_date", "required_date",
                          vector_to_array("probability")[1].alias("late_probability"),
@@ -174,6 +186,6 @@ def rfm_features(df: DataFrame) -> DataFrame:
 def customer_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Each customer's recency, frequency and revenue, and its k-means segment."""
     features = materialize(rfm_features(rfm(spark, folder)), "segments")
-    model = segment_pipeline(k).fit(features)
+    model = fit_and_keep(segment_pipeline(k), features, "segments")
     return model.transform(features).select("customer_id", "recency_days", "orders", "revenue",
                                             F.col("segment").cast("int"))

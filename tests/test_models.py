@@ -15,8 +15,10 @@ from tests.conftest import data_dir
 def test_late_shipment_model_ranks_held_out_orders(spark):
     training, open_orders = models.late_shipment_training(spark, data_dir("sf0.01"))
     training = models.materialize(training, "test-late")
-    fit_part, held_out = training.randomSplit([0.8, 0.2], seed=11)
-    model = models.late_shipment_pipeline().fit(fit_part)
+    # A fixed fifth of the orders, chosen by a hash of the order id, is held out.
+    held = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    fit_part, held_out = training.where(~held), training.where(held)
+    model = models.fit_and_keep(models.late_shipment_pipeline(), fit_part, "test-late")
     auc = BinaryClassificationEvaluator(labelCol="late").evaluate(model.transform(held_out))
     assert auc > 0.6
     scored = models.late_shipment_model(spark, data_dir("sf0.01"))
