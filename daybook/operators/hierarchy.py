@@ -13,8 +13,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import shared_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Write the frame to the shared checkpoint folder and continue from the written copy."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

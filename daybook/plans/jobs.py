@@ -24,6 +24,7 @@ from daybook.plans.specs import (
     FEED_COLUMNS,
     FEED_SCHEMA,
     SOURCE_TABLES,
+    SUMMARY_SCHEMA,
     read_feed,
     read_table,
 )
@@ -220,17 +221,10 @@ def backfill_range(spark: SparkSession, folder: str, start=None, end=None,
     if outcome is None:
         return spark.createDataFrame([], "execution_date string, total_orders long, total_order_details long")
     backfill.publish_range_reports(spark, ws.warehouse, outcome, ws.reports_root)
-    return files.read_json(spark, path_join(ws.reports_root, "execution_results"),
-                           backfill_summary_schema()).select(
+    return files.read_json(spark, path_join(ws.reports_root, "execution_results"), SUMMARY_SCHEMA).select(
         "execution_date", "total_orders", "total_order_details")
 
 
-def backfill_summary_schema():
-    from pyspark.sql import types as T
-    from daybook.plans.specs import SUMMARY_SCHEMA
-    return T.StructType(list(SUMMARY_SCHEMA.fields))
-
-
 def finished_dates(task_runs: DataFrame) -> DataFrame:
     """Logical dates whose summary task succeeded, in any try."""
     return (task_runs.where((F.col("task_id") == "log_execution_results") & (F.col("state") == "success"))

@@ -1,4 +1,4 @@
-"""Models judged on held-out data."""
+"""Models checked on held-out data."""
 
 from __future__ import annotations
 
