@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.dedup import keep_first, null_safe_anti_join
+from daybook.operators.joins import join_dimension
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str],
@@ -25,7 +26,9 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str],
     if null_safe:
         kept = null_safe_anti_join(target, batch, keys)
     else:
-        kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
+        # A day's batch is small next to the table: when its keys are few enough they are
+        # broadcast, and the table is filtered where it lies instead of being shuffled.
+        kept = join_dimension(target, batch.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(batch)
 
 

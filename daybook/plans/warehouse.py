@@ -25,6 +25,7 @@ from daybook.functions.values import (
     to_rounded_int,
 )
 from daybook.operators.dedup import earliest_extracted
+from daybook.operators.joins import join_dimension
 from daybook.operators.surrogate import assign_surrogate_keys
 from daybook.operators.upsert import insert_skip_conflicts, upsert_by_key
 from daybook.plans.specs import (
@@ -162,7 +163,11 @@ def load_order_details(warehouse: Warehouse, feed: DataFrame, logical_date,
     warehouse.ensure()
     load_id = load_id or f"{date_text(logical_date)}.1"
     conv = convert_lines(feed, keep=POSITION_COLUMNS)
-    known = warehouse.orders.read().select("order_id").withColumn("_known", F.lit(True))
+    # Only the orders the batch names are looked up: their ids, when few enough, are broadcast
+    # and the orders table is filtered where it lies.
+    wanted = conv.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    known = (join_dimension(warehouse.orders.read().select("order_id"), wanted, "order_id", "left_semi")
+             .withColumn("_known", F.lit(True)))
     checked = conv.join(known, "order_id", "left")
     stats = checked.agg(
         F.count(F.lit(1)).alias("rows"),
