@@ -64,3 +64,23 @@ def test_line_numbering_is_not_a_single_partition_window(spark):
     # The only unpartitioned window runs over the per-bucket count table, behind a broadcast.
     assert "hashpartitioning(_grp" in text
     assert text.count("SinglePartition") <= 1
+
+
+def test_csv_head_keeps_file_order(spark):
+    rows = [(i, 100 - i, float(i), 1.0, 0.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "order_id long, product_id int, unit_price double, quantity double, "
+                                     "discount double")
+    path = path_join(new_workspace(spark, "head"), "feed")
+    files.write_csv(df, path, single_file=True)
+    from daybook.plans.specs import FEED_SCHEMA
+    head = files.csv_head(spark, path, 3, FEED_SCHEMA).collect()
+    assert [tuple(r) for r in head] == rows[:3]
+
+
+def test_row_cap(spark, tmp_path):
+    from daybook.plans import jobs
+    from tests.builders import write_tables
+    customers = spark.createDataFrame([(f"C{i}", f"Name {i}") for i in range(5)], "customer_id string, company_name string")
+    folder = write_tables(spark, str(tmp_path / "src"), customers=customers)
+    assert [jobs.capped_extract(spark, folder, cap).count() for cap in (3, 0, None)] == [3, 0, 5]
+    assert jobs.capped_extract(spark, folder, 0).columns == ["customer_id", "company_name"]
