@@ -198,7 +198,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
                           F.lit(now.date()).alias("processed_date"),
                           F.concat(F.date_format("execution_date", "yyyy-MM-dd"), F.lit(".1")).alias("load_id"))
     if completed:
-        warehouse.lines.write_loads(out, order_by="order_detail_id")
+        warehouse.lines.write_loads(out, [f"{d}.1" for d in completed], order_by="order_detail_id")
 
     # Summaries after each completed date: running sums over the per-date counts.
     start_orders = stored_orders.count() if has_stored else 0

@@ -1,9 +1,11 @@
 """Dated Parquet snapshots: one folder per table and logical date.
 
-Layout: ``<root>/<table>/execution_date=YYYY-MM-DD/part-*.parquet``. Writing a
-date replaces that date's folder only, also when the new content is empty
-(Spark then writes a schema-only file, so the columns survive). Readers use
-partition discovery, so a filter on ``execution_date`` prunes folders.
+Layout: ``<root>/<table>/execution_date=YYYY-MM-DD/attempt=N/part-*.parquet``.
+Each write of a date goes to a new attempt folder and readers take the
+highest attempt that carries Spark's ``_SUCCESS`` marker, so a rerun replaces
+the date's snapshot for every reader without deleting what an earlier run
+wrote, and a write that died half way is never read. An empty content still
+writes a schema-only file, so the columns survive.
 """
 
 from __future__ import annotations
@@ -29,37 +31,57 @@ def _date_text(logical_date) -> str:
 
 
 def snapshot_path(root: str, table: str, logical_date) -> str:
+    """The folder holding every attempt of one table's snapshot for one date."""
     return path_join(root, table, f"execution_date={_date_text(logical_date)}")
 
 
+def _attempts(spark: SparkSession, date_dir: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in fs.list_subdirs(spark, date_dir) if n.startswith("attempt="))
+
+
+def latest_attempt(spark: SparkSession, date_dir: str) -> str | None:
+    """The newest complete attempt under a date folder, or None."""
+    for n in reversed(_attempts(spark, date_dir)):
+        path = path_join(date_dir, f"attempt={n}")
+        if fs.has_success_marker(spark, path):
+            return path
+    return None
+
+
 def write_snapshot(df: DataFrame, root: str, table: str, logical_date,
                    count_rows: bool = True) -> int | None:
-    """Write ``df`` as the snapshot of ``table`` for ``logical_date``, replacing that date only.
+    """Write ``df`` as the snapshot of ``table`` for ``logical_date``; it replaces that date only.
 
     Returns the number of rows written, measured on the write itself with an
     observation, so the data is not scanned twice.
     """
     from pyspark.sql import Observation
 
-    target = snapshot_path(root, table, logical_date)
+    date_dir = snapshot_path(root, table, logical_date)
+    done = _attempts(df.sparkSession, date_dir)
+    target = path_join(date_dir, f"attempt={(done[-1] + 1) if done else 1}")
     if not count_rows:
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         return None
     obs = Observation(f"rows_{table}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
     return int(obs.get["rows"])
 
 
 def snapshot_dates(spark: SparkSession, root: str, table: str) -> list[str]:
-    return [n.split("=", 1)[1] for n in fs.list_subdirs(spark, path_join(root, table))
-            if n.startswith("execution_date=")]
+    """Dates with a complete snapshot of ``table``."""
+    out = []
+    for n in fs.list_subdirs(spark, path_join(root, table)):
+        if n.startswith("execution_date=") and latest_attempt(spark, path_join(root, table, n)):
+            out.append(n.split("=", 1)[1])
+    return out
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, logical_date,
                   schema: T.StructType | None = None, with_position: bool = False) -> DataFrame:
     """One table's snapshot for one date; raises ``MissingSnapshot`` when absent."""
-    target = snapshot_path(root, table, logical_date)
-    if not fs.has_success_marker(spark, target):
+    target = latest_attempt(spark, snapshot_path(root, table, logical_date))
+    if target is None:
         raise MissingSnapshot(f"no snapshot of {table} for {_date_text(logical_date)}")
     reader = spark.read
     if schema is not None:
@@ -71,11 +93,16 @@ def read_snapshot(spark: SparkSession, root: str, table: str, logical_date,
     return df
 
 
-def read_snapshots(spark: SparkSession, root: str, table: str,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """All dates of one table, with ``execution_date`` as a partition column."""
-    reader = spark.read.option("basePath", path_join(root, table))
-    if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [
-            T.StructField("execution_date", T.DateType())]))
-    return reader.parquet(path_join(root, table))
+def read_snapshots(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """All dates of one table (their newest complete attempts), with ``execution_date``.
+
+    The attempt folders are listed on the driver (one per date) and read as
+    one scan; a filter on ``execution_date`` prunes whole dates.
+    """
+    base = path_join(root, table)
+    paths = [latest_attempt(spark, path_join(base, f"execution_date={d}")) for d in snapshot_dates(spark, root, table)]
+    full = T.StructType(list(schema.fields) + [T.StructField("execution_date", T.DateType()),
+                                               T.StructField("attempt", T.IntegerType())])
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", base).parquet(*paths).drop("attempt")

@@ -62,7 +62,16 @@ class VersionedTable:
 
 
 class LoadTable:
-    """Append-only table, partitioned by ``load_id``."""
+    """Append-only table with one folder per load id and attempt.
+
+    Layout: ``<path>/load_id=<id>/attempt=<n>/part-*.parquet``. A load is
+    written to a new attempt folder and marked ``_COMMITTED`` once the write
+    has succeeded; readers take each load's newest committed attempt. Writing
+    a load id again therefore replaces that load for every reader (a retried
+    load is never stored twice), while nothing an earlier run wrote is deleted.
+    """
+
+    MARKER = "_COMMITTED"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  load_column: str = "load_id"):
@@ -71,9 +80,24 @@ class LoadTable:
         self.schema = schema
         self.load_column = load_column
 
+    def _load_dir(self, load_id: str) -> str:
+        return path_join(self.path, f"{self.load_column}={load_id}")
+
+    def _attempts(self, load_id: str) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in fs.list_subdirs(self.spark, self._load_dir(load_id))
+                      if n.startswith("attempt="))
+
+    def _committed(self, load_id: str) -> str | None:
+        for n in reversed(self._attempts(load_id)):
+            folder = path_join(self._load_dir(load_id), f"attempt={n}")
+            if fs.exists(self.spark, path_join(folder, self.MARKER)):
+                return folder
+        return None
+
     def loads(self) -> list[str]:
         prefix = f"{self.load_column}="
-        return [n[len(prefix):] for n in fs.list_subdirs(self.spark, self.path) if n.startswith(prefix)]
+        names = [n[len(prefix):] for n in fs.list_subdirs(self.spark, self.path) if n.startswith(prefix)]
+        return [n for n in names if self._committed(n)]
 
     def ensure(self) -> None:
         if not fs.exists(self.spark, self.path):
@@ -82,29 +106,45 @@ class LoadTable:
             jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
 
     def read(self, with_load: bool = False) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(self.load_column, T.StringType())])
-        if not fs.has_data_files(self.spark, self.path):
+        full = T.StructType(list(self.schema.fields) + [T.StructField(self.load_column, T.StringType()),
+                                                        T.StructField("attempt", T.IntegerType())])
+        chosen = []
+        for load_id in self.loads():
+            folder = self._committed(load_id)
+            chosen.append((load_id, int(folder.rsplit("=", 1)[1])))
+        if not chosen or not fs.has_data_files(self.spark, self.path):
             df = self.spark.createDataFrame([], full)
         else:
-            df = (self.spark.read.schema(full).option("basePath", self.path)
-                  .parquet(self.path))
+            # One scan of the table; rows of superseded attempts are dropped by a join with the
+            # small table of each load's newest committed attempt (one row per load).
+            newest = self.spark.createDataFrame(chosen, f"{self.load_column} string, attempt int")
+            df = (self.spark.read.schema(full).parquet(self.path)
+                  .join(F.broadcast(newest), [self.load_column, "attempt"], "left_semi"))
+        df = df.drop("attempt")
         return df if with_load else df.drop(self.load_column)
 
-    def write_loads(self, df: DataFrame, order_by: str | None = None) -> None:
-        """Write rows that carry their ``load_id``, replacing exactly those loads.
+    def write_loads(self, df: DataFrame, load_ids: list[str], order_by: str | None = None) -> None:
+        """Write rows that carry their ``load_id`` as new attempts of exactly ``load_ids``.
 
         With ``order_by`` the rows are range-partitioned on (load, order_by)
         first, so each task writes the files of one or two loads instead of a
-        small file for every load.
+        small file for every load. A listed load without rows becomes empty.
         """
+        attempt = 1 + max([0] + [a for n in load_ids for a in self._attempts(n)])
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        out = df.select(*cols, F.col(self.load_column).cast("string"))
+        out = df.select(*cols, F.col(self.load_column).cast("string"), F.lit(attempt).alias("attempt"))
         if order_by:
             out = out.repartitionByRange(self.load_column, order_by)
-        (out.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(self.load_column)
-           .parquet(self.path))
+        out.write.mode("append").partitionBy(self.load_column, "attempt").parquet(self.path)
+        self._mark(load_ids, attempt)
 
     def write_load(self, df: DataFrame, load_id: str) -> None:
-        self.write_loads(df.withColumn(self.load_column, F.lit(load_id)))
+        self.write_loads(df.withColumn(self.load_column, F.lit(load_id)), [load_id])
+
+    def _mark(self, load_ids: list[str], attempt: int) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for load_id in load_ids:
+            marker = jvm.org.apache.hadoop.fs.Path(
+                path_join(self._load_dir(load_id), f"attempt={attempt}", self.MARKER))
+            marker.getFileSystem(conf).create(marker, True).close()
