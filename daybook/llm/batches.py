@@ -47,10 +47,14 @@ def annotate(docs: DataFrame, setup: Callable[[], Callable[[list], dict]], field
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Cut Arrow batches into parts of about ``chars`` characters, each with its texts as a list."""
+    """Cut Arrow batches into parts of about ``chars`` characters, each with its texts as a list.
+
+    The texts may lie in a struct, in its field ``text``.
+    """
     for batch in batches:
         column, start, size = batch.column(text), 0, 0
-        lengths = pc.binary_length(column).to_pylist()
+        plain = column.field("text") if pa.types.is_struct(column.type) else column
+        lengths = pc.binary_length(plain).to_pylist()
         for end, length in enumerate(lengths, 1):
             size += length or 0
             if size >= chars or end == len(lengths):
