@@ -11,6 +11,7 @@ phrase can occur elsewhere, so the index stays small next to the texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else
                    for b in range(256))
 
 
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")  # the same words, before lower-casing
+
+
 def text_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []
 
@@ -195,6 +199,31 @@ def find_items(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     return found.select(*[c for c in names if c.lower() not in ("n_words", "hits", "spans")], "n_words", "hits", "spans")
 
 
+def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The same rows, whose ``text`` has lost all words that lie in an occurrence of a benchmark item."""
+    found = find_items(docs, benchmark).select(*docs.columns, F.struct("text", "spans").alias("_found"))
+
+    def setup():
+        def run(texts: list) -> dict:
+            return {"_text": [without_words(row["text"], row["spans"]) for row in texts]}
+
+        return run
+
+    cut = annotate(found, setup, "_text string", docs.columns, "_found")
+    return cut.withColumn("text", F.col("_text")).drop("_text")
+
+
+def without_words(text: str | None, spans: list[dict]) -> str | None:
+    if not spans:
+        return text
+    words = [m.span() for m in WORD.finditer(text)]
+    parts, at = [], 0
+    for span in spans:
+        parts.append(text[at:words[span["begin"]][0]])
+        at = words[span["end"] - 1][1]
+    return "".join([*parts, text[at:]])
+
+
 def merged_spans(spans):
     """Sorted spans with those that touch or overlap made one."""
     grown = F.aggregate(
