@@ -103,7 +103,7 @@ class TokenMemo:
     strings the memo starts anew, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list], list], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], list], limit: int = 500_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def __call__(self, lists: list[list]) -> list[np.ndarray]:
@@ -111,13 +111,9 @@ class TokenMemo:
         if len(self.known) > self.limit:
             self.known = {}
         known = self.known
-        found = [list(map(known.get, x)) for x in lists]
-        gaps = [k for k, ids in enumerate(found) if None in ids]
-        new = list({x for k in gaps for x, ids in zip(lists[k], found[k]) if ids is None})
+        new = [x for x in set(chain.from_iterable(lists)) if x not in known]
         known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
-        for k in gaps:
-            found[k] = [known[x] if ids is None else ids for x, ids in zip(lists[k], found[k])]
-        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
+        return [np.frombuffer(b"".join(map(known.__getitem__, x)), np.uint32) for x in lists]
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -54,20 +54,42 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 def word_encoder(path: str) -> TokenMemo:
     """Encodes words by a tokenizer that drops white space; kept for the later tasks of a worker."""
     tokenizer = Tokenizer.from_file(path)
-    model = tokenizer.model
+    tokenize, letters = tokenizer.model.tokenize, ByteLetters(tokenizer)
 
     def encode(words: list[str]) -> list[list[int]]:
-        # Plain words come with and without marks after them and in both cases; each is merged once.
-        split = [(x, w[len(x):]) if w.isascii() and (x := w.rstrip(MARKS)).isalpha() else (w, "") for w in words]
-        parts = set(chain.from_iterable(split))
-        plain = {x: x.lower() for x in parts if x.isascii() and x.isalpha()}
-        ids = {x: [t.id for t in model.tokenize(x)] for x in set(plain.values())}
-        rest = [x for x in parts if x not in plain]
-        found = {x: e.ids for x, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False))}
-        found |= {x: ids[low] for x, low in plain.items()}
-        return [found[x] + found[marks] for x, marks in split]
-
-    return TokenMemo(encode)
+        # Most words are letters with a mark or none behind them. The letters are one piece for the
+        # tokenizer; they come in both cases and with several marks, but are merged only once.
+        plain, out, rest = {}, [], {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            low = stem.lower()
+            if not low.isalpha() or not (low.isascii() or "Σ" not in stem and is_normalized("NFC", stem)):
+                out.append(rest.setdefault(word, []))
+                continue
+            ids = plain.get(low)
+            if ids is None:
+                ids = plain[low] = [t.id for t in tokenize(low if low.isascii() else low.translate(letters))]
+            out.append(ids if len(stem) == len(word) else ids + marks(word[len(stem):]))
+        for ids, found in zip(rest.values(), tokenizer.encode_batch_fast(list(rest), add_special_tokens=False)):
+            ids += found.ids
+        return out
+
+    @lru_cache(maxsize=10_000)
+    def marks(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return TokenMemo(encode, 700_000)
+
+
+class ByteLetters(dict):
+    """How the tokenizer writes the bytes of a letter, by code point."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, point: int) -> str:
+        letter = self[point] = self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(point))[0][0]
+        return letter
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
