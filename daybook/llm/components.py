@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.session import new_workspace
 
+from .storage import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (its component's smallest node) for the nodes of links (a, b), roots left out.
@@ -15,12 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones. Rounds grow with the logarithm of the longest path; each is written to the
     shared folder, so lost executors cost one round at most. Nothing is gathered in one task.
     """
-    spark, folder = links.sparkSession, new_workspace(links.sparkSession, "components")
+    folder = new_workspace(links.sparkSession, "components")
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before, number = None, 0
     while True:
-        links.write.parquet(f"{folder}/{number}")
-        links = spark.read.parquet(f"{folder}/{number}")
+        links = stored(links, f"{folder}/{number}")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

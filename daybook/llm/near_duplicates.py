@@ -22,6 +22,7 @@ from .components import connected_components
 from .dart_minhash import signatures
 from .fingerprints import starts_inside, stretches, word_prints
 from .ngrams import MIX, mixed
+from .storage import stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 8
@@ -77,7 +78,6 @@ def links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
     In every round, each bucket's leader is compared with all its other nodes. A bucket goes
     on with the nodes unlike the leader, until none has two nodes left.
     """
-    spark = nodes.sparkSession
     prints = nodes.select("id", "signature")
     # The order in a bucket depends on its band, so that one node doesn't lead everywhere.
     members = nodes.select("id", F.explode("keys").alias("key")).withColumn("turn", F.xxhash64("id", "key"))
@@ -86,16 +86,14 @@ def links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
         place = F.struct("turn", "id")
         leaders = members.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
         pairs = members.join(leaders.select("key", F.col("low.id").alias("leader")), "key").where("id <> leader")
-        pairs.write.parquet(f"{folder}/pairs-{number}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{number}")
+        pairs = stored(pairs, f"{folder}/pairs-{number}")
         if pairs.isEmpty():
             return found if found is not None else pairs.select(F.col("id").alias("a"), F.col("leader").alias("b"))
         judged = similar(pairs.select("id", "leader").distinct()
                          .join(prints.withColumnRenamed("signature", "one"), "id")
                          .join(prints.select(F.col("id").alias("leader"), F.col("signature").alias("two")), "leader"),
                          least).select("id", "leader", "alike")
-        judged.write.parquet(f"{folder}/judged-{number}")
-        judged = spark.read.parquet(f"{folder}/judged-{number}")
+        judged = stored(judged, f"{folder}/judged-{number}")
         new = judged.where("alike").select(F.col("id").alias("a"), F.col("leader").alias("b"))
         found = new if found is None else found.union(new)
         members = pairs.join(judged.where("NOT alike"), ["id", "leader"], "left_semi").select("id", "key", "turn")
@@ -113,10 +111,9 @@ def classify(docs: DataFrame, least: float = 0.8, slack: float = 0.05) -> DataFr
     coordinates; ``slack`` is two standard errors of that estimate. Texts without a
     word (null ones too) form a class of their own for each different text.
     """
-    spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "near-duplicates")
+    folder = new_workspace(docs.sparkSession, "near-duplicates")
     rows = docs.select("text").withColumn("id", text_id())
-    signed(rows).dropDuplicates(["id"]).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    nodes = stored(signed(rows).dropDuplicates(["id"]), f"{folder}/nodes")
     roots = connected_components(links(nodes, folder, least - slack))
     names = [c for c in docs.columns if c.lower() != "class_key"]
     return (docs.select(*names, text_id().alias("_id")).join(roots.withColumnRenamed("node", "_id"), "_id", "left")

@@ -22,6 +22,7 @@ from daybook.session import new_workspace
 from .batches import annotate, slices
 from .fingerprints import BASE, lowest, powers, starts_inside, stretches
 from .ngrams import mixed
+from .storage import stored
 from .suffix_sort import equal_prefixes
 
 SORTED_AT_ONCE = 8_000_000
@@ -101,26 +102,23 @@ def equal_strings(sent: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """Byte spans of each text (id, sum) that repeated strings cover, written to the shared folder."""
-    spark, folder = rows.sparkSession, new_workspace(rows.sparkSession, "repeated-bytes")
+    folder = new_workspace(rows.sparkSession, "repeated-bytes")
     copies = (rows.groupBy("id", "sum").agg(F.count("*").alias("rows"), F.min("doc_id").alias("owner"),
                                             F.max(F.octet_length("text")).alias("size"))
               .where((F.col("rows") > 1) & (F.col("size") >= length)))
-    copies.write.parquet(f"{folder}/copies")
-    copies = spark.read.parquet(f"{folder}/copies")
+    copies = stored(copies, f"{folder}/copies")
     found = contexts(rows, length)
     place = F.struct("id", "sum", "begin")
     often = (found.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
              .select("print"))
-    found.join(often, "print", "left_semi").write.parquet(f"{folder}/contexts")
-    found = spark.read.parquet(f"{folder}/contexts")
+    found = stored(found.join(often, "print", "left_semi"), f"{folder}/contexts")
     kinds = found.groupBy("print", "context").agg(F.min(place).alias("a"), F.max(place).alias("b"))
     mixed_prints = kinds.groupBy("print").agg(F.count("*").alias("kinds"))
     found = (found.join(kinds, ["print", "context"]).join(mixed_prints, "print")
              .withColumn("settled", F.col("a") < F.col("b"))
              .withColumn("sent", (F.col("kinds") > 1) & (~F.col("settled") | (F.col("a") == place))))
-    found.where("settled OR sent").select("print", "id", "sum", "begin", "count", "settled", "sent").write.parquet(
-        f"{folder}/judged")
-    found = spark.read.parquet(f"{folder}/judged")
+    found = stored(found.where("settled OR sent").select("print", "id", "sum", "begin", "count", "settled", "sent"),
+                   f"{folder}/judged")
     wanted = (found.where("sent").groupBy("id", "sum").agg(F.collect_list(F.struct("print", "begin", "count")).alias("at"))
               .join(copies.select("id", "sum", "owner"), ["id", "sum"], "left"))
     # One row of a group of copies gives its bytes for all.
@@ -131,9 +129,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     spans = (equal_strings(sent, length)
              .union(found.where("settled").selectExpr("id", "sum", "begin", f"begin + count + {length - 1}"))
              .union(copies.selectExpr("id", "sum", "0", "size")))
-    spans.groupBy("id", "sum").agg(F.collect_list(F.struct("begin", "end")).alias("spans")).write.parquet(
-        f"{folder}/spans")
-    return spark.read.parquet(f"{folder}/spans")
+    return stored(spans.groupBy("id", "sum").agg(F.collect_list(F.struct("begin", "end")).alias("spans")),
+                  f"{folder}/spans")
 
 
 def remove_repeated(docs: DataFrame, length: int = 400, keep: list[str] | None = None) -> DataFrame:

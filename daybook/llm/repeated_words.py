@@ -20,6 +20,7 @@ from daybook.session import new_workspace
 
 from .batches import annotate, slices
 from .fingerprints import lowest, starts_inside, stretches, word_prints
+from .storage import stored
 
 SPACES = b" \t\n\x0b\x0c\r"
 SHORTEST = 8
@@ -65,8 +66,7 @@ def shared(windows: DataFrame, path: str) -> DataFrame:
         "id", (F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias("sum"),
         F.struct(F.shiftright("place", 32).cast("int").alias("begin"), (F.col("first") < F.col("id")).alias("later"))
         .alias("window"))
-    found.groupBy("id", "sum").agg(F.collect_list("window").alias("windows")).write.parquet(path)
-    return windows.sparkSession.read.parquet(path)
+    return stored(found.groupBy("id", "sum").agg(F.collect_list("window").alias("windows")), path)
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
