@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def annotate(docs: DataFrame, setup: Callable[[], Callable[[list], dict]], fields: str | T.StructType,

@@ -25,7 +25,7 @@ from .ngrams import mixed
 from .storage import stored
 from .suffix_sort import equal_prefixes
 
-SORTED_AT_ONCE = 8_000_000
+SORTED_AT_ONCE = 2_000_000
 
 
 def contexts(rows: DataFrame, length: int) -> DataFrame:
