@@ -2,8 +2,8 @@
 
 A document is the weighted set of its runs of five words. Rows with equal text are one
 node. Nodes that agree in a whole band of their signatures meet in a bucket; there, each
-is compared with one leader, never with all others, and those unlike the leader go on
-among themselves. Classes are the connected components of the links found.
+is compared with two of them, never with all others. Classes are the connected components
+of the links found.
 """
 
 from __future__ import annotations
@@ -73,31 +73,22 @@ def similar(pairs: DataFrame, least: float) -> DataFrame:
 
 
 def links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
-    """Links (a, b) between nodes that share a bucket and are similar.
+    """Links (a, b) between similar nodes that share a bucket.
 
-    In every round, each bucket's leader is compared with all its other nodes. A bucket goes
-    on with the nodes unlike the leader, until none has two nodes left.
+    Each node is compared with the first and the last node of its buckets. In a bucket of up
+    to three nodes these are all pairs; in larger ones the work still grows with the bucket.
+    The order depends on the band, so a node meets other partners in each bucket.
     """
     prints = nodes.select("id", "signature")
-    # The order in a bucket depends on its band, so that one node doesn't lead everywhere.
-    members = nodes.select("id", F.explode("keys").alias("key")).withColumn("turn", F.xxhash64("id", "key"))
-    found, number = None, 0
-    while True:
-        place = F.struct("turn", "id")
-        leaders = members.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
-        pairs = members.join(leaders.select("key", F.col("low.id").alias("leader")), "key").where("id <> leader")
-        pairs = stored(pairs, f"{folder}/pairs-{number}")
-        if pairs.isEmpty():
-            return found if found is not None else pairs.select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        judged = similar(pairs.select("id", "leader").distinct()
-                         .join(prints.withColumnRenamed("signature", "one"), "id")
-                         .join(prints.select(F.col("id").alias("leader"), F.col("signature").alias("two")), "leader"),
-                         least).select("id", "leader", "alike")
-        judged = stored(judged, f"{folder}/judged-{number}")
-        new = judged.where("alike").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        found = new if found is None else found.union(new)
-        members = pairs.join(judged.where("NOT alike"), ["id", "leader"], "left_semi").select("id", "key", "turn")
-        number += 1
+    members = nodes.select("id", F.explode("keys").alias("key"))
+    place = F.struct(F.xxhash64("id", "key").alias("turn"), "id")
+    ends = members.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    pairs = (members.join(ends, "key").select("id", F.explode(F.array("low.id", "high.id")).alias("leader"))
+             .where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
+    pairs = stored(pairs.distinct(), f"{folder}/pairs")
+    pairs = (pairs.join(prints.select(F.col("id").alias("a"), F.col("signature").alias("one")), "a")
+             .join(prints.select(F.col("id").alias("b"), F.col("signature").alias("two")), "b"))
+    return stored(similar(pairs, least).where("alike").select("a", "b"), f"{folder}/links")
 
 
 def text_id(text: str = "text"):

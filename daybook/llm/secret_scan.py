@@ -19,7 +19,10 @@ KINDS = [*[kind for kind, _, _ in PATTERNS], "random"]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 SPANS = "array<struct<start:int,rank:int,end:int>>"
-NONE = F.array().cast(SPANS)
+
+
+def no_spans() -> Column:
+    return F.array().cast(SPANS)
 
 
 def located(text: Column, pattern: str, found: Column, rank: int, accept) -> Column:
@@ -28,7 +31,7 @@ def located(text: Column, pattern: str, found: Column, rank: int, accept) -> Col
     The text is split by the same pattern, so each match lies behind as many characters
     as the parts and matches before it have.
     """
-    begin = F.struct(F.lit(0).alias("at"), NONE.alias("spans"))
+    begin = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
     def add(done, pair):
         start = done["at"] + F.length(pair["part"])
@@ -39,7 +42,7 @@ def located(text: Column, pattern: str, found: Column, rank: int, accept) -> Col
 
     pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
                        lambda part, match: F.struct(part.alias("part"), match.alias("match")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, begin, add)["spans"]).otherwise(NONE)
+    return F.when(F.size(found) > 0, F.aggregate(pairs, begin, add)["spans"]).otherwise(no_spans())
 
 
 def all_matches(text: str, pattern: str) -> Column:
