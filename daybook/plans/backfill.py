@@ -188,8 +188,15 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
     # Lines of completed dates, numbered above every stored id, date by date.
     rows = flagged.where(F.col("execution_date").isin(completed)).select(
         *FEED_COLUMNS, "execution_date", *[c for c in POSITION_COLUMNS if c in flagged.columns])
+    # A rerun replaces the loads of its dates, so their lines neither block nor count as stored.
+    loads = [f"{d}.1" for d in completed]
+    replaced = {}
+    if has_stored_lines and loads:
+        replaced = {r["load_id"]: r["count"] for r in stored_lines.where(
+            F.col("load_id").isin(loads) & F.col("order_id").isNotNull()).groupBy("load_id").count().collect()}
     if keys:
-        rows = insert_skip_conflicts(stored_lines.select(*keys), rows, keys,
+        others = stored_lines.where(~F.col("load_id").isin(loads)) if loads else stored_lines
+        rows = insert_skip_conflicts(others.select(*keys), rows, keys,
                                      order_by=[F.col("execution_date")] + line_order(rows))
     base = (stored_lines.agg(F.max("order_detail_id")).first()[0] or 0) if has_stored_lines else 0
     numbered = assign_surrogate_keys(rows, "order_detail_id", base, line_order(rows),
@@ -198,7 +205,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
                           F.lit(now.date()).alias("processed_date"),
                           F.concat(F.date_format("execution_date", "yyyy-MM-dd"), F.lit(".1")).alias("load_id"))
     if completed:
-        warehouse.lines.write_loads(out, [f"{d}.1" for d in completed], order_by="order_detail_id")
+        warehouse.lines.write_loads(out, loads, order_by="order_detail_id")
 
     # Summaries after each completed date: running sums over the per-date counts.
     start_orders = stored_orders.count() if has_stored else 0
@@ -213,7 +220,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
     for s in statuses:
         total_orders += s.new_orders if (s.has_extract and s.orders_ok) else 0
         if s.completed:
-            total_lines += per_date_lines.get(s.date, 0)
+            total_lines += per_date_lines.get(s.date, 0) - replaced.get(f"{s.date}.1", 0)
             rows_out.append((date_text(s.date), total_orders, total_lines))
     summaries = spark.createDataFrame(
         rows_out, "execution_date string, total_orders long, total_order_details long")
@@ -251,7 +258,9 @@ def publish_range_reports(spark: SparkSession, warehouse: Warehouse, outcome: Ra
         versions = earlier.unionByName(versions)
     lines = warehouse.lines.read(with_load=True).where(F.col("order_id").isNotNull()).select(
         "order_id", "product_id", "unit_price", "quantity", "discount",
-        F.to_date(F.substring_index(F.col("load_id"), ".", 1)).alias("_loaded"))
+        # Loads stored before the range ran are there from its first date on.
+        F.when(F.col("load_id").isin([f"{d}.1" for d in completed]),
+               F.to_date(F.substring_index(F.col("load_id"), ".", 1))).otherwise(F.lit(min(completed))).alias("_loaded"))
     # Pair each line with the versions of its order that are in force on or after its load,
     # then expand each pair to the completed dates it covers.
     pairs = versions.join(lines, "order_id").where(

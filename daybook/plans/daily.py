@@ -34,29 +34,22 @@ from daybook.sources import catalog
 from daybook.sources.snapshots import read_snapshot, write_snapshot
 
 
-def snapshot_all_tables(spark: SparkSession, database: str, snapshot_root: str, logical_date,
-                        limit: int | None = None) -> DataFrame:
+def snapshot_all_tables(spark: SparkSession, database: str, snapshot_root: str, logical_date) -> DataFrame:
     """Snapshot every table of a catalog database under ``logical_date``.
 
-    Each table is written whole (or capped at ``limit`` rows), replacing only
-    that date; the row count comes from an observation on the write. Stops at
+    Each table is written whole, as it is now, replacing only that date; the row count comes from an observation on the write. Stops at
     the first table that fails. Returns (table_name, row_count).
     """
     counts = []
     for name in catalog.list_tables(spark, database):
-        df = spark.table(f"`{database}`.`{name}`")
-        if limit is not None:
-            df = df.limit(limit)
-        counts.append((name, write_snapshot(df, snapshot_root, name, logical_date)))
+        counts.append((name, write_snapshot(catalog.current_table(spark, database, name), snapshot_root, name, logical_date)))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def feed_to_snapshot(feed: DataFrame, snapshot_root: str, logical_date,
-                     table: str = "order_details", limit: int | None = None) -> int:
+                     table: str = "order_details") -> int:
     """Store the feed rows delivered for ``logical_date`` as that date's snapshot, unchanged."""
     rows = feed.where(F.col("execution_date") == F.lit(as_date(logical_date))).select(*FEED_SCHEMA.fieldNames())
-    if limit is not None:
-        rows = rows.limit(limit)
     return write_snapshot(rows, snapshot_root, table, logical_date)
 
 
@@ -71,8 +64,7 @@ class DailyJob:
     """The daily job over one workspace folder (snapshots, warehouse, reports)."""
 
     def __init__(self, spark: SparkSession, source_database: str, order_extracts: DataFrame,
-                 feed: DataFrame, root: str, row_cap: int | None = None,
-                 session_time_zone: str = "UTC"):
+                 feed: DataFrame, root: str, session_time_zone: str = "UTC"):
         self.spark = spark
         self.source_database = source_database
         self.order_extracts = order_extracts
@@ -81,15 +73,13 @@ class DailyJob:
         self.snapshot_root = path_join(root, "snapshots")
         self.reports_root = path_join(root, "reports")
         self.warehouse = Warehouse(spark, path_join(root, "warehouse"))
-        self.row_cap = row_cap
         self.session_time_zone = session_time_zone
 
     def extract_postgres_data(self, logical_date, now=None) -> DataFrame:
-        return snapshot_all_tables(self.spark, self.source_database, self.snapshot_root,
-                                   logical_date, self.row_cap)
+        return snapshot_all_tables(self.spark, self.source_database, self.snapshot_root, logical_date)
 
     def extract_csv_data(self, logical_date, now=None) -> int:
-        return feed_to_snapshot(self.feed, self.snapshot_root, logical_date, limit=self.row_cap)
+        return feed_to_snapshot(self.feed, self.snapshot_root, logical_date)
 
     def load_orders_to_warehouse(self, logical_date, now=None) -> int:
         extract = self.order_extracts.where(F.col("execution_date") == F.lit(as_date(logical_date)))
@@ -117,9 +107,9 @@ class DailyJob:
             raise TaskFailed(task, exc) from exc
 
     def run(self, logical_date, now: dt.datetime | None = None, tasks: list[str] | None = None) -> DataFrame:
-        """Run the tasks (all five by default) in order; the first failure stops the run."""
+        """Run the tasks in order: all five by default, none for an empty list. The first failure stops the run."""
         now = as_utc(now)
-        wanted = set(tasks or DAILY_TASKS)
+        wanted = set(DAILY_TASKS if tasks is None else tasks)
         result = None
         for task in DAILY_TASKS:
             if task in wanted:

@@ -333,7 +333,7 @@ def export_jsonl(spark: SparkSession, database: str, target_root: str) -> DataFr
     counts = []
     for name in catalog.list_tables(spark, database):
         obs = Observation(f"lines_{name}")
-        df = spark.table(f"`{database}`.`{name}`").observe(obs, F.count(F.lit(1)).alias("n"))
+        df = catalog.current_table(spark, database, name).observe(obs, F.count(F.lit(1)).alias("n"))
         files.write_json(df, path_join(target_root, name))
         counts.append((name, int(obs.get["n"])))
     return spark.createDataFrame(counts, "table_name string, row_count long")
@@ -365,13 +365,12 @@ def upsert_entity(target: VersionedTable, data: DataFrame, keys: list[str]) -> D
     return target.read()
 
 
-def csv_to_db(spark: SparkSession, folder: str, entity: str = "order_details") -> DataFrame:
-    """Load a keyed entity into a target table, upserting on its manifest keys; twice, to show
-    that a reload adds nothing. The entity's rows are the feed's five data columns."""
-    manifest = read_table(spark, folder, "feed_manifest")
+def load_entity(spark: SparkSession, manifest: DataFrame, entity: str = "order_details") -> DataFrame:
+    """Load the CSV files at an entity's manifest path into a target table, upserting on its manifest
+    keys; twice, to show that a reload adds nothing."""
     entry = manifest_entry(manifest, entity)
     keys = list(entry["keys"])
-    data = read_table(spark, folder, "order_lines").select(*FEED_COLUMNS)
+    data = delivered_feed(spark, entry["path"])
     target = VersionedTable(spark, path_join(new_workspace(spark, "entity"), entity), FEED_SCHEMA)
     upsert_entity(target, data, keys)
     return upsert_entity(target, data, keys)
@@ -391,12 +390,20 @@ def first_row_per_order(spark: SparkSession, folder: str, logical_date=None) ->
     return earliest_extracted(snapshots.where(F.col("execution_date") == F.lit(d)), ["order_id"])
 
 
+def delivered_feed(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Every row of a delivered order-line CSV feed, read with its declared schema."""
+    return files.read_csv(spark, csv_path, FEED_SCHEMA)
+
+
+def lines_per_order(spark: SparkSession, folder: str, logical_date=None) -> DataFrame:
+    """Every stored order with the number of its stored lines, 0 for orders that have none."""
+    ws = Workspace(spark, folder, "lines-per-order")
+    ws.load_through(ws.resolve(logical_date))
+    counts = ws.warehouse.lines.read().where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count("*").alias("lines"))
+    return ws.warehouse.orders.read().select("order_id").join(counts, "order_id", "left").fillna(0, ["lines"])
+
+
 def feed_head(spark: SparkSession, csv_path: str, n: int = 3) -> DataFrame:
     """The first ``n`` data rows of a delivered order-line CSV feed, in file order."""
     return files.csv_head(spark, csv_path, n, FEED_SCHEMA)
-
-
-def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The tables of the source database, as the daily extract discovers them."""
-    database = catalog.register_parquet_database(spark, folder, SOURCE_TABLES)
-    return spark.createDataFrame([(t,) for t in catalog.list_tables(spark, database)], "table_name string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import path_join, shared_dir
 
@@ -27,6 +27,12 @@ def register_parquet_database(spark: SparkSession, folder: str, names: list[str]
     return database
 
 
+def current_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table as it is now: the catalog would go on with the files that it listed at the first read."""
+    spark.catalog.refreshTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """Lower-case names of the tables and views of one database, sorted."""
     return sorted(t.name.lower() for t in spark.catalog.listTables(database) if not t.isTemporary)

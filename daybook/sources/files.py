@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# The reader gives a bare empty field this value, which stands for null; a quoted empty one is ''.
+READ_NULL = "\0null"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False,
@@ -36,7 +38,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              fail_fast: bool = True) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": READ_NULL, "emptyValue": ""}).option("multiLine", "true")
     reader = reader.option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)

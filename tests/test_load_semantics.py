@@ -170,7 +170,6 @@ def test_snapshot_rerun_replaces_one_date_and_keeps_schema(spark, tmp_path):
     assert read_snapshot(spark, root, "order_details", day(2)).count() == 1
     with pytest.raises(MissingSnapshot):
         read_snapshot(spark, root, "order_details", day(3))
-    assert feed_to_snapshot(rows, root, day(1), limit=0) == 0
 
 
 def test_snapshot_keeps_awkward_types(spark, tmp_path):
