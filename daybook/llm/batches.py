@@ -1,4 +1,4 @@
-"""Running Python functions over texts in Spark tasks, a few megabytes of text at a time."""
+"""Running Python functions over texts in Spark tasks, a few hundred kilobytes of text at a time."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 300_000
 
 
 def annotate(docs: DataFrame, setup: Callable[[], Callable[[list], dict]], fields: str | T.StructType,
