@@ -108,7 +108,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
               .where((F.col("rows") > 1) & (F.col("size") >= length)))
     copies = stored(copies, f"{folder}/copies")
     found = contexts(rows, length)
-    place = F.struct("id", "sum", "begin")
+    place = F.xxhash64("id", "sum", "begin")  # one number, so that Spark aggregates without sorting
     often = (found.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
              .select("print"))
     found = stored(found.join(often, "print", "left_semi"), f"{folder}/contexts")
