@@ -62,13 +62,11 @@ class LanguageModels:
             context = hashes[n - 1][begins] if n > 1 else np.zeros(len(keys), np.uint64)
             context_keys, of = np.unique(context, return_inverse=True)
             total = self._by_key(of, count, len(context_keys))
-            kinds = self._by_key(of, (count > 0).astype(float), len(context_keys))
             once, twice = (count == 1).sum(0), (count == 2).sum(0)
             discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.95)
             share = np.maximum(count - discount, 0) / np.maximum(total, 1)[of]
             discounted = np.where(count > 0, np.minimum(count, discount), 0)
             weight = np.where(total > 0, self._by_key(of, discounted, len(context_keys)) / np.maximum(total, 1), 1)
-            del kinds
             self.grams[n], self.contexts[n] = (keys, share), (context_keys, weight)
 
     @staticmethod
