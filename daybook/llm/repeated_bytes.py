@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import new_workspace
 
-from .batches import annotate, slices
+from .batches import slices
 from .fingerprints import BASE, lowest, powers, starts_inside, stretches
 from .ngrams import mixed
 from .storage import stored
@@ -133,6 +133,22 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                   f"{folder}/spans")
 
 
+def merged(spans: str) -> Column:
+    """Spans that overlap or touch as one run each, in order; null where there are none."""
+    run = lambda begin, end: F.struct(begin.alias("begin"), end.alias("end"))
+    start = F.struct(F.lit(-1).alias("begin"), F.lit(-1).alias("end"),
+                     F.array().cast("array<struct<begin:int,end:int>>").alias("done"))
+
+    def add(now, x):
+        apart = x["begin"] > now["end"]
+        done = F.when(apart & (now["end"] >= 0), F.concat(now["done"], F.array(run(now["begin"], now["end"]))))
+        return F.struct(F.when(apart, x["begin"]).otherwise(now["begin"]).alias("begin"),
+                        F.greatest(now["end"], x["end"]).alias("end"), done.otherwise(now["done"]).alias("done"))
+
+    return F.aggregate(F.sort_array(spans), start, add,
+                       lambda now: F.concat(now["done"], F.array(run(now["begin"], now["end"]))))
+
+
 def remove_repeated(docs: DataFrame, length: int = 400, keep: list[str] | None = None) -> DataFrame:
     """Add ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of bytes removed) to each row.
 
@@ -146,28 +162,18 @@ def remove_repeated(docs: DataFrame, length: int = 400, keep: list[str] | None =
                        F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64(text).alias("id"),
                        F.crc32(text).alias("sum"))
     found = repeated_spans(rows, length)
-    rows = rows.join(found, ["id", "sum"], "left").select("row", F.struct("text", "spans").alias("text"))
-
-    def setup():
-        def run(texts: list) -> dict:
-            out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_bytes": []}
-            for row in texts:
-                data, parts, at, runs = row["text"].encode("utf-8", "surrogatepass"), [], 0, 0
-                for begin, end in sorted((s["begin"], s["end"]) for s in row["spans"] or []):
-                    if begin > at or not runs:
-                        parts.append(data[at:begin])
-                        runs += 1
-                    at = max(at, end)
-                kept = b"".join([*parts, data[at:]])
-                for name, value in zip(out, (len(data), len(data) - len(kept), runs, kept)):
-                    out[name].append(value)
-            return out
-
-        return run
-
+    data, runs = F.col("text").cast("binary"), F.col("runs")
+    rows = rows.join(found, ["id", "sum"], "left").withColumn("runs", merged("spans"))
+    begins = F.concat(F.array(F.lit(0)), F.transform(runs, lambda x: x["end"]))
+    ends = F.concat(F.transform(runs, lambda x: x["begin"]), F.array(F.octet_length("text")))
+    left = F.array_join(F.zip_with(begins, ends, lambda a, b: F.hex(F.substring(data, a + 1, b - a))), "")
+    rows = rows.select("row", F.octet_length("text").cast("long").alias("n_bytes"),
+                       F.when(runs.isNull(), 0).otherwise(F.size(runs)).cast("long").alias("n_spans"),
+                       F.when(runs.isNull(), data).otherwise(F.unhex(left)).alias("kept_bytes"))
+    removed = (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed")
     new = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
-    found = annotate(rows, setup, "n_bytes long, n_removed long, n_spans long, kept_bytes binary", ["row"])
-    return found.select(*[F.col(f"row.`{c}`") for c in names if c.lower() not in new], *new)
+    return rows.select(*[F.col(f"row.`{c}`") for c in names if c.lower() not in new],
+                       "n_bytes", removed, "n_spans", "kept_bytes")
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
