@@ -15,6 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(rows: int) -> int:
+    """Enough buckets for a group of so many rows that none holds much over a million."""
+    return max(64, -(-rows // ROWS_PER_BUCKET))
+
+
 def assign_surrogate_keys(df: DataFrame, id_col: str, start, order_by: list[Column],
                           group_col: str | None = None, buckets: int = 64) -> DataFrame:
     """Add ``id_col`` numbered from ``start + 1``.

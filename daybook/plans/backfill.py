@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import iso_timestamp
 from daybook.functions.values import line_amount
-from daybook.operators.dedup import earliest_extracted
-from daybook.operators.surrogate import assign_surrogate_keys
-from daybook.operators.upsert import insert_skip_conflicts
+from daybook.operators.dedup import earliest_extracted, latest_version
+from daybook.operators.surrogate import assign_surrogate_keys, buckets_for
+from daybook.operators.upsert import insert_skip_conflicts, upsert_by_key
 from daybook.plans.specs import (
     CUSTOMER_ID_LIMIT,
     FEED_COLUMNS,
@@ -84,6 +84,28 @@ class RangeOutcome:
         return [s.date for s in self.statuses if s.completed]
 
 
+def passing_batches(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Per-date status of the orders batches, and the extract rows of those that pass."""
+    in_range = snapshots.where(F.col("execution_date").between(F.lit(first), F.lit(last)))
+    status = in_range.groupBy("execution_date").agg(
+        F.count_if(F.col("order_id").isNull()
+                   | (F.char_length("customer_id") > CUSTOMER_ID_LIMIT)).alias("_bad"))
+    ok_dates = status.where(F.col("_bad") == 0).select("execution_date")
+    return status, in_range.join(F.broadcast(ok_dates), "execution_date")
+
+
+def run_orders_range(warehouse: Warehouse, snapshots: DataFrame, first, last) -> None:
+    """Apply only the order loads of every date in [first, last] to ``warehouse``, in one pass."""
+    first, last = as_date(first), as_date(last)
+    if last < first:
+        return
+    _, passing = passing_batches(snapshots, first, last)
+    orders = latest_version(passing, cols=ORDER_COLUMNS[1:]).select(*ORDER_COLUMNS)
+    if warehouse.orders.exists():
+        orders = upsert_by_key(warehouse.orders.read(), orders, ["order_id"])
+    warehouse.orders.commit(orders)
+
+
 def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[DataFrame, DataFrame]:
     """Per-date status of the orders batches, and the day versions of passing batches.
 
@@ -92,13 +114,8 @@ def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[D
     (its first passing date in the range). Rows are shuffled once, by
     order_id; both windows reuse that partitioning.
     """
-    in_range = snapshots.where(F.col("execution_date").between(F.lit(first), F.lit(last)))
-    status = in_range.groupBy("execution_date").agg(
-        F.count_if(F.col("order_id").isNull()
-                   | (F.char_length("customer_id") > CUSTOMER_ID_LIMIT)).alias("_bad"))
-    ok_dates = status.where(F.col("_bad") == 0).select("execution_date")
-    passing = in_range.join(F.broadcast(ok_dates), "execution_date").repartition("order_id")
-    day = earliest_extracted(passing, ["order_id", "execution_date"], cols=ORDER_COLUMNS[1:])
+    status, passing = passing_batches(snapshots, first, last)
+    day = earliest_extracted(passing.repartition("order_id"),["order_id", "execution_date"], cols=ORDER_COLUMNS[1:])
     by_order = Window.partitionBy("order_id").orderBy("execution_date")
     whole = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     versions = day.select(
@@ -113,8 +130,7 @@ def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[D
 
 def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, feed: DataFrame,
               first, last, now: dt.datetime | None = None, keys: list[str] | None = None,
-              stage_root: str | None = None, buckets: int = 64,
-              session_time_zone: str = "UTC") -> RangeOutcome:
+              stage_root: str | None = None, session_time_zone: str = "UTC") -> RangeOutcome:
     """Apply the daily loads of every date in [first, last] to ``warehouse`` in one pass.
 
     ``snapshots`` are the order extracts (all dates), ``feed`` the order-line
@@ -159,7 +175,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
     flagged.write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     line_status = flagged.groupBy("execution_date").agg(
-        F.count_if("_bad").alias("_bad"), F.count("order_id").alias("_nonnull"))
+        F.count_if("_bad").alias("_bad"), F.count("order_id").alias("_nonnull"), F.count("*").alias("_rows"))
     new_orders = known.where(F.col("first_date") >= F.lit(first)).groupBy(
         F.col("first_date").alias("execution_date")).agg(F.count(F.lit(1)).alias("_new"))
 
@@ -200,7 +216,8 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
                                      order_by=[F.col("execution_date")] + line_order(rows))
     base = (stored_lines.agg(F.max("order_detail_id")).first()[0] or 0) if has_stored_lines else 0
     numbered = assign_surrogate_keys(rows, "order_detail_id", base, line_order(rows),
-                                     group_col="execution_date", buckets=buckets)
+                                     group_col="execution_date",
+                                     buckets=buckets_for(max([r["_rows"] or 0 for r in per_date], default=0)))
     out = numbered.select(*[c for c in LINES_SCHEMA.fieldNames() if c != "processed_date"],
                           F.lit(now.date()).alias("processed_date"),
                           F.concat(F.date_format("execution_date", "yyyy-MM-dd"), F.lit(".1")).alias("load_id"))

@@ -40,7 +40,7 @@ from daybook.plans.warehouse import (
 from daybook.plans.warehouse import load_order_details as load_lines
 from daybook.plans.warehouse import load_orders as upsert_orders
 from daybook.session import new_workspace, path_join
-from daybook.sources import catalog, files
+from daybook.sources import catalog, files, fs
 from daybook.sources.snapshots import read_snapshot
 from daybook.sources.tables import VersionedTable
 
@@ -86,7 +86,7 @@ class Workspace:
                                   self.snapshots if snapshots is None else snapshots,
                                   self.feed if feed is None else feed,
                                   first, last, now=now, keys=keys,
-                                  stage_root=path_join(self.root, "_stage", f"{first}_{last}"),
+                                  stage_root=new_workspace(self.spark, "stage"),
                                   session_time_zone=session_tz(self.spark))
 
     def load_through(self, logical_date, now=None, keys=None):
@@ -110,7 +110,7 @@ def load_orders(spark: SparkSession, folder: str, logical_date=None) -> DataFram
     """The warehouse orders table after the daily order loads up to and including the date."""
     ws = Workspace(spark, folder, "load-orders")
     d = ws.resolve(logical_date)
-    ws.load_before(d)
+    backfill.run_orders_range(ws.warehouse, ws.snapshots, ws.span()[0], d - dt.timedelta(days=1))
     upsert_orders(ws.warehouse, ws.snapshots.where(F.col("execution_date") == F.lit(d)), d)
     return ws.warehouse.orders.read()
 
@@ -239,33 +239,39 @@ def pending_dates(task_runs: DataFrame, start, end) -> DataFrame:
 
 
 def catch_up(spark: SparkSession, folder: str, start=None, end=None,
-             now: dt.datetime | None = None) -> DataFrame:
+             now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Find the unfinished dates in [start, end] and process them in date order.
 
-    The warehouse first receives the finished dates (as the scheduler's earlier
+    A new warehouse first receives the finished dates (as the scheduler's earlier
     runs left it), then the pending ones; both passes use the range load with
     the inputs restricted to their dates, so a date outside the pass has no
-    extract and is skipped. A date counts as finished once its summary is written.
+    extract and is skipped. Dates are recorded as finished once their summaries and
+    reports are written. A later call with the same ``root`` reads that record and
+    goes on with the same warehouse, so it finds only dates that failed or are new.
     """
-    ws = Workspace(spark, folder, "catch-up")
+    ws = Workspace(spark, folder, "catch-up", root)
     task_runs = read_table(spark, folder, "task_runs")
     first, last = ws.span()
     start = as_date(start) if start is not None else first
     end = as_date(end) if end is not None else last
+    record = path_join(ws.root, "finished_dates")
     pending = pending_dates(task_runs, start, end)
-    done = finished_dates(task_runs)
-    ws.load_range(first, end, now=now,
-                  snapshots=ws.snapshots.join(F.broadcast(done.withColumnRenamed("logical_date", "execution_date")),
-                                              "execution_date", "left_semi"),
-                  feed=ws.feed.join(F.broadcast(done.withColumnRenamed("logical_date", "execution_date")),
-                                    "execution_date", "left_semi"))
-    pend = pending.withColumnRenamed("logical_date", "execution_date")
-    outcome = ws.load_range(start, end, now=now,
-                            snapshots=ws.snapshots.join(F.broadcast(pend), "execution_date", "left_semi"),
-                            feed=ws.feed.join(F.broadcast(pend), "execution_date", "left_semi"))
-    if outcome is not None:
-        backfill.publish_range_reports(spark, ws.warehouse, outcome, ws.reports_root)
-    return pending.orderBy("logical_date")
+    if fs.has_data_files(spark, record):
+        pending = pending.join(spark.read.parquet(record), "logical_date", "left_anti")
+    days = sorted(r["logical_date"] for r in pending.collect())  # at most one for each day of the range
+
+    def load(dates: list[dt.date], since: dt.date):
+        own = F.col("execution_date").isin(dates)
+        return ws.load_range(since, end, now=now, snapshots=ws.snapshots.where(own), feed=ws.feed.where(own))
+
+    if not ws.warehouse.orders.exists():
+        load([r["logical_date"] for r in finished_dates(task_runs).collect()], first)
+    outcome = load(days, start) if days else None
+    if outcome is not None and outcome.completed:
+        number = len(fs.list_subdirs(spark, ws.reports_root)) + 1
+        backfill.publish_range_reports(spark, ws.warehouse, outcome, path_join(ws.reports_root, f"catch-up-{number}"))
+        spark.createDataFrame([(d,) for d in outcome.completed], "logical_date date").write.mode("append").parquet(record)
+    return spark.createDataFrame([(d,) for d in days], "logical_date date")
 
 
 def resume_daily_run(spark: SparkSession, folder: str, logical_date=None,

@@ -205,7 +205,7 @@ def order_fact_table(spark: SparkSession, folder: str, target: str | None = None
     cols = ["customer_id", "employee_id", "order_date", "ship_via"]
     current = current_orders(snapshots, cols).select("order_id", *cols)
     fact = lines.join(current, "order_id", "inner")
-    fact = fact.join(customers, "customer_id", "left")
+    fact = join_dimension(fact, customers, "customer_id", "left")
     fact = join_dimension(fact, products, "product_id", "left")
     out = fact.select(*FEED_COLUMNS, "customer_id", "employee_id", "ship_via", "order_date",
                       "company_name", "category_id", "supplier_id", sales_amount().alias("amount"))

@@ -26,7 +26,7 @@ from daybook.functions.values import (
 )
 from daybook.operators.dedup import earliest_extracted
 from daybook.operators.joins import join_dimension
-from daybook.operators.surrogate import assign_surrogate_keys
+from daybook.operators.surrogate import assign_surrogate_keys, buckets_for
 from daybook.operators.upsert import insert_skip_conflicts, upsert_by_key
 from daybook.plans.specs import (
     CUSTOMER_ID_LIMIT,
@@ -150,7 +150,7 @@ def line_order(df: DataFrame) -> list[Column]:
 
 def load_order_details(warehouse: Warehouse, feed: DataFrame, logical_date,
                        now: dt.datetime | None = None, keys: list[str] | None = None,
-                       load_id: str | None = None, buckets: int = 64) -> DataFrame:
+                       load_id: str | None = None) -> DataFrame:
     """Append one date's feed rows as one load and return the rows it stored.
 
     The whole batch is checked first, in one job: any value that overflows its
@@ -168,7 +168,9 @@ def load_order_details(warehouse: Warehouse, feed: DataFrame, logical_date,
     wanted = conv.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     known = (join_dimension(warehouse.orders.read().select("order_id"), wanted, "order_id", "left_semi")
              .withColumn("_known", F.lit(True)))
-    checked = conv.join(known, "order_id", "left")
+    # Lines without an order stay out of the join, where they would all meet in one task.
+    checked = conv.where(F.col("order_id").isNotNull()).join(known, "order_id", "left").unionByName(
+        conv.where(F.col("order_id").isNull()), allowMissingColumns=True)
     stats = checked.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("_fits")).alias("overflow"),
@@ -183,7 +185,8 @@ def load_order_details(warehouse: Warehouse, feed: DataFrame, logical_date,
     if keys:
         rows = insert_skip_conflicts(others.select(*keys), rows, keys, order_by=line_order(rows))
     base = others.agg(F.max("order_detail_id")).first()[0] or 0
-    numbered = assign_surrogate_keys(rows, "order_detail_id", base, line_order(rows), buckets=buckets)
+    numbered = assign_surrogate_keys(rows, "order_detail_id", base, line_order(rows),
+                                     buckets=buckets_for(stats["rows"]))
     processed = as_utc(now).date()
     out = numbered.select(*[c for c in LINES_SCHEMA.fieldNames() if c != "processed_date"],
                           F.lit(processed).alias("processed_date"))

@@ -11,7 +11,7 @@ from daybook.plans.specs import REPORT_SCHEMA
 from daybook.sources import catalog, files
 from daybook.streaming import feed as feed_stream
 from daybook.streaming import orders as order_stream
-from tests.builders import day, lines, order, snapshots
+from tests.builders import day, lines, order, snapshots, write_tables
 from tests.test_load_semantics import NOW, fresh
 
 KEYS = ["order_id", "product_id", "unit_price", "quantity", "discount"]
@@ -46,6 +46,16 @@ def test_reports_of_a_date_filled_in_later_hold_all_stored_lines(spark, tmp_path
     assert report.count() == outcome.summaries.first()["total_order_details"] == 2
 
 
+def test_a_second_catch_up_finds_only_dates_that_failed(spark, tmp_path):
+    folder = write_tables(
+        spark, f"{tmp_path}/tables", order_snapshots=snapshots(spark, [order(k, k, "A") for k in (1, 2, 4)]),
+        order_lines=lines(spark, [(k, 1, 1.0, 1.0, 0.0, day(k)) for k in (1, 2, 4)]),
+        task_runs=spark.createDataFrame([(day(1), "log_execution_results", "success")],
+                                        "logical_date date, task_id string, state string"))
+    found = [[r[0] for r in jobs.catch_up(spark, folder, root=f"{tmp_path}/work").collect()] for _ in range(2)]
+    assert found == [[day(2), day(3), day(4)], [day(3)]]  # day 3 has no extract
+
+
 def test_an_empty_task_list_runs_nothing(spark, tmp_path):
     job = DailyJob(spark, "no such database", None, None, str(tmp_path))
     assert job.run(day(1), tasks=[]) is None
