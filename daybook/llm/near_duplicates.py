@@ -1,9 +1,11 @@
 """Near-duplicate documents by DartMinHash signatures and banded joining.
 
 A document is the weighted set of its runs of five words. Rows with equal text are one
-node. Nodes that agree in a whole band of their signatures meet in a bucket; there, each
-is compared with two of them, never with all others. Classes are the connected components
-of the links found.
+node. Nodes that agree in a whole band of their signatures meet in a bucket. There, each is
+first compared with two others, which joins nearly all that belong together. Then the nodes
+outside a bucket's largest class are compared with all others in it, block by block. So
+every two nodes of a bucket have been compared, or are in one class already. Classes are
+the connected components of the links found.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from .storage import stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 8
+BLOCK_NODES = 200
 SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -72,8 +75,8 @@ def similar(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.withColumn("alike", agree("one", "two"))
 
 
-def links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
-    """Links (a, b) between similar nodes that share a bucket.
+def first_links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
+    """Links (a, b) that a first comparison within the buckets finds.
 
     Each node is compared with the first and the last node of its buckets. In a bucket of up
     to three nodes these are all pairs; in larger ones the work still grows with the bucket.
@@ -91,6 +94,48 @@ def links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
     return stored(similar(pairs, least).where("alike").select("a", "b"), f"{folder}/links")
 
 
+def missed_links(nodes: DataFrame, roots: DataFrame, folder: str, least: float) -> DataFrame:
+    """Links (a, b) between the roots of classes that have similar nodes in one bucket.
+
+    Only buckets of several classes are read. A block holds about ``BLOCK_NODES`` nodes, so
+    that a large bucket is spread over many tasks.
+    """
+    members = (nodes.select("id", "keys").join(roots.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", F.coalesce("root", "id").alias("root"), F.explode("keys").alias("key")))
+    buckets = (members.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main")).where("n > 3 AND n > main.n")
+               .select("key", F.col("main.root").alias("main"), F.ceil(F.col("n") / BLOCK_NODES).alias("blocks"),
+                       F.ceil((F.col("n") - F.col("main.n")) / BLOCK_NODES).alias("outer_blocks")))
+    rows = stored(members.join(buckets, "key").join(nodes.select("id", "signature"), "id"), f"{folder}/open-buckets")
+
+    def blocks(part: DataFrame, count: str, name: str) -> DataFrame:
+        return (part.groupBy("key", "outer_blocks", F.pmod(F.xxhash64("id", "key"), count).alias("block"))
+                .agg(F.collect_list(F.struct("root", "signature")).alias(name)))
+
+    outer = blocks(rows.where("root <> main"), "outer_blocks", "one").drop("outer_blocks")
+    every = (blocks(rows, "blocks", "two").drop("block")
+             .select("key", F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("block"), "two"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(batch.column("one"), batch.column("two")):
+                (a, one), (b, two) = ((x.values.field("root").to_numpy(), np.frombuffer(
+                    b"".join(x.values.field("signature").to_pylist()), "<u2").reshape(len(x), -1)) for x in pair)
+                near = [np.unique(b[((two == x).mean(1) >= least) & (b != root)]) for root, x in zip(a, one)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(a, [len(x) for x in near])), pa.array(np.concatenate(near))], ["a", "b"])
+
+    return stored(outer.join(every, ["key", "block"]).select("one", "two").mapInArrow(compare, "a long, b long")
+                  .distinct(), f"{folder}/missed-links")
+
+
+def classes(nodes: DataFrame, folder: str, least: float) -> DataFrame:
+    """``node`` and ``root`` for all nodes that similarity links to a smaller one, directly or through others."""
+    roots = connected_components(first_links(nodes, folder, least))
+    missed = missed_links(nodes, roots, folder, least)
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
+
+
 def text_id(text: str = "text"):
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
@@ -105,7 +150,7 @@ def classify(docs: DataFrame, least: float = 0.8, slack: float = 0.05) -> DataFr
     folder = new_workspace(docs.sparkSession, "near-duplicates")
     rows = docs.select("text").withColumn("id", text_id())
     nodes = stored(signed(rows).dropDuplicates(["id"]), f"{folder}/nodes")
-    roots = connected_components(links(nodes, folder, least - slack))
+    roots = classes(nodes, folder, least - slack)
     names = [c for c in docs.columns if c.lower() != "class_key"]
     return (docs.select(*names, text_id().alias("_id")).join(roots.withColumnRenamed("node", "_id"), "_id", "left")
             .select(*names, F.coalesce("root", "_id").alias("class_key")))

@@ -81,6 +81,28 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((table[0] == table[1]).mean() - 420 / 580) < 0.03
 
 
+def test_large_buckets_lose_no_link(spark, tmp_path, monkeypatch):
+    """One bucket of 90 nodes in chains of similar ones, against all of its pairs."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 7)
+    pick = np.random.default_rng(4)
+    signs = []
+    for _ in range(90):
+        sign = pick.integers(0, 1 << 16, 20) if len(signs) % 6 == 0 else signs[-1].copy()
+        sign[pick.integers(0, 20, 3)] = pick.integers(0, 1 << 16, 3)
+        signs.append(sign)
+    rows = [(k, s.astype("<u2").tobytes(), [5, 100 + k]) for k, s in enumerate(signs)]
+    nodes = spark.createDataFrame(rows, "id long, signature binary, keys array<long>")
+    root = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if (signs[a] == signs[b]).mean() >= 0.8 and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    found = near_duplicates.classes(nodes, str(tmp_path), 0.8)
+    assert {r.node: r.root for r in found.collect()} == {k: r for k, r in enumerate(root) if k != r}
+    assert len(near_duplicates.first_links(nodes, str(tmp_path / "again"), 0.8).collect()) < 90 - len(set(root))
+
+
 def test_near_duplicates_join_and_others_stay_apart(spark):
     pick = np.random.default_rng(6)
     words = lambda n: [str(x) for x in pick.integers(0, 10**6, n)]
