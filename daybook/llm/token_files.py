@@ -121,15 +121,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
 def block(shard: int, number: int, start: int, parts: list) -> pa.RecordBatch:
     ids = np.concatenate([x[1] for x in parts])
-    known, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    control, data = pack(rank[inverse])
+    counts = np.bincount(ids)
+    ranked = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[ranked] = np.arange(len(ranked))
+    control, data = pack(rank[ids])
     columns = [pa.array([shard], pa.int32()), pa.array([number], pa.int32()), pa.array([start], pa.int64()),
                pa.array([[x for part in parts for x in part[0].to_pylist()]], pa.list_(pa.int64())),
                pa.array([np.concatenate([x[2] for x in parts])], pa.list_(pa.int64())),
-               *[pa.array([x], pa.binary()) for x in (known[order].astype("<u4").tobytes(), control, data)]]
+               *[pa.array([x], pa.binary()) for x in (ranked.astype("<u4").tobytes(), control, data)]]
     return pa.RecordBatch.from_arrays(columns, BLOCK_NAMES)
 
 
