@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the files of finished shuffles now.
+
+    It does so when the driver's JVM collects the plan's garbage. A driver with little to
+    do rarely does, while the disks fill up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to ``path`` and read them from there, so that lost executors cost no earlier step.
 
-    Spark deletes the files of a finished shuffle when the driver's JVM collects the
-    plan's garbage. A driver with little to do rarely does, while the disks fill up; so
-    it is asked to here.
+    Shuffles are freed on both sides of the write: right after it, Spark's scheduler may
+    still hold the last ones.
     """
+    free_shuffles(rows.sparkSession)
     rows.write.parquet(path)
-    gc.collect()
-    rows.sparkSession.sparkContext._jvm.System.gc()
+    free_shuffles(rows.sparkSession)
     return rows.sparkSession.read.parquet(path)
