@@ -57,10 +57,14 @@ class WaveletTree:
 
 
 class FmIndex:
-    """Finds phrases in a sequence of numbers from 1; 0 separates parts that no phrase crosses."""
+    """Finds phrases in a sequence of numbers from 1; 0 separates parts that no phrase crosses.
+
+    Inside, all numbers are one higher, and a 0 that occurs nowhere else ends the sequence. So no
+    two rotations are equal, not even where the sequence repeats itself.
+    """
 
     def __init__(self, sequence: np.ndarray):
-        self.text = np.append(sequence, 0).astype(np.int64)
+        self.text = np.append(np.asarray(sequence, np.int64) + 1, 0)
         order = self.suffix_order(self.text)
         self.last = self.text[order - 1]
         self.tree = WaveletTree(self.last, max(1, int(self.text.max()).bit_length()))
@@ -89,7 +93,7 @@ class FmIndex:
         high = np.full(len(phrases), len(self.text), np.int64)
         for k in range(phrases.shape[1] - 1, -1, -1):
             live = np.flatnonzero((k < sizes) & (low < high))
-            symbol = phrases[live, k]
+            symbol = phrases[live, k] + 1
             inside = symbol < len(self.first) - 1
             low[live[~inside]] = high[live[~inside]]
             live, symbol = live[inside], symbol[inside]
