@@ -26,16 +26,32 @@ from .storage import stored
 from .suffix_sort import equal_prefixes
 
 SORTED_AT_ONCE = 2_000_000
+SEEN_AT_ONCE = 300_000
 
 
 def contexts(rows: DataFrame, length: int) -> DataFrame:
     """Rows for the contexts of every text: print (of the stretch), context (a fingerprint of the
-    whole), id, sum, begin, and the number of strings that begin in it."""
+    whole), id, sum, begin, and the number of strings that begin in it.
+
+    Copies of a text have the same contexts; a task makes them once.
+    """
     stretch = length * 3 // 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set = set()
         for part, texts in slices(batches):
-            data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+            if len(seen) > SEEN_AT_ONCE:
+                seen = set()
+            ids, sums = part.column("id").to_numpy(), part.column("sum").to_numpy()
+            new = []
+            for k, (name, check) in enumerate(zip(ids.tolist(), sums.tolist())):
+                if (name := name << 32 | check) not in seen:
+                    seen.add(name)
+                    new.append(k)
+            if not new:
+                continue
+            ids, sums = ids[new], sums[new]
+            data = [(texts[k] or "").encode("utf-8", "surrogatepass") for k in new]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in data])])
             values = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64) + np.uint64(1)
             prints = stretches(values, stretch)
@@ -52,7 +68,7 @@ def contexts(rows: DataFrame, length: int) -> DataFrame:
             whole = (total[begin + count + length - 1] - total[begin]) * powers(pow(BASE, -1, 1 << 64), size)[begin]
             whole = mixed(whole + mixed(count.astype(np.uint64)))
             columns = [prints[best[first]].view(np.int64), whole.view(np.int64),
-                       part.column("id").to_numpy()[text[first]], part.column("sum").to_numpy()[text[first]],
+                       ids[text[first]], sums[text[first]],
                        (begin - bounds[text[first]]).astype(np.int32), count.astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns],
                                              ["print", "context", "id", "sum", "begin", "count"])
@@ -85,9 +101,14 @@ def equal_strings(sent: DataFrame, length: int) -> DataFrame:
             ["id", "sum", "begin", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+        rows, size, last = [], 0, None
         for batch in batches:
             for row in batch.to_pylist():
+                # Rows repeated with their doc_id all send their bytes; one of them is enough.
+                place = row["print"], row["id"], row["sum"], row["begin"]
+                if place == last:
+                    continue
+                last = place
                 if size >= SORTED_AT_ONCE and row["print"] != rows[-1]["print"]:
                     yield from resolve(rows)
                     rows, size = [], 0
@@ -96,7 +117,7 @@ def equal_strings(sent: DataFrame, length: int) -> DataFrame:
         if rows:
             yield from resolve(rows)
 
-    return sent.repartition("print").sortWithinPartitions("print").mapInArrow(
+    return sent.repartition("print").sortWithinPartitions("print", "id", "sum", "begin").mapInArrow(
         run, "id long, sum long, begin int, end int")
 
 
@@ -119,16 +140,18 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
              .withColumn("sent", (F.col("kinds") > 1) & (~F.col("settled") | (F.col("a") == place))))
     found = stored(found.where("settled OR sent").select("print", "id", "sum", "begin", "count", "settled", "sent"),
                    f"{folder}/judged")
-    wanted = (found.where("sent").groupBy("id", "sum").agg(F.collect_list(F.struct("print", "begin", "count")).alias("at"))
+    # Copies that several tasks read have their contexts as often; the set holds each once.
+    wanted = (found.where("sent").groupBy("id", "sum").agg(F.collect_set(F.struct("print", "begin", "count")).alias("at"))
               .join(copies.select("id", "sum", "owner"), ["id", "sum"], "left"))
     # One row of a group of copies gives its bytes for all.
     sent = (rows.join(wanted, ["id", "sum"]).where("owner IS NULL OR owner = doc_id")
             .select("id", "sum", F.encode("text", "utf-8").alias("all"), F.explode("at").alias("x"))
             .select("x.print", "id", "sum", "x.begin", "x.count",
                     F.expr(f"substring(all, x.begin + 1, x.count + {length - 1})").alias("bytes")))
+    # Copied texts go as a whole, so their own spans add nothing.
     spans = (equal_strings(sent, length)
              .union(found.where("settled").selectExpr("id", "sum", "begin", f"begin + count + {length - 1}"))
-             .union(copies.selectExpr("id", "sum", "0", "size")))
+             .join(copies, ["id", "sum"], "left_anti").union(copies.selectExpr("id", "sum", "0", "size")))
     return stored(spans.groupBy("id", "sum").agg(F.collect_list(F.struct("begin", "end")).alias("spans")),
                   f"{folder}/spans")
 

@@ -60,6 +60,24 @@ def test_repeated_bytes_against_brute_force(spark, length):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found.collect()) == expected
 
 
+def test_copies_of_a_text_are_sorted_once(spark, monkeypatch):
+    """Forty copies share a passage with another text: each context's bytes go to one sorting task once."""
+    sent, sort = [], repeated_bytes.equal_strings
+
+    def watched(rows, length):
+        sent.extend(rows.select("print", "id", "sum", "begin").collect())
+        return sort(rows, length)
+
+    monkeypatch.setattr(repeated_bytes, "equal_strings", watched)
+    pick = np.random.default_rng(3)
+    one, shared, two = ("".join(pick.choice(list("abcdefgh "), n)) for n in (300, 200, 300))
+    texts = [one + shared] * 40 + [shared + two]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_bytes.remove_repeated(docs, 40).collect()}
+    assert found == {**{k: (500, 1) for k in range(40)}, 40: (200, 1)}
+    assert 0 < len(sent) == len(set(sent))
+
+
 def test_suffix_groups_come_in_order():
     text = np.random.default_rng(2).choice(list(b"ab"), 3000).astype(np.uint8).tobytes() + b"b" * 50
     text = text + text[100:400] + text[90:300]
