@@ -4,13 +4,14 @@ A document is the weighted set of its runs of five words. Rows with equal text a
 node. Nodes that agree in a whole band of their signatures meet in a bucket. There, each is
 first compared with two others, which joins nearly all that belong together. Then the nodes
 outside a bucket's largest class are compared with all others in it, block by block. So
-every two nodes of a bucket have been compared, or are in one class already. Classes are
-the connected components of the links found.
+every two nodes of a bucket have been compared, or are in one class already. Signatures only
+estimate the similarity; a link counts if the exact one, from the texts themselves, is high
+enough. Classes are the connected components of these links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from daybook.session import new_workspace
 
 from .batches import slices
 from .components import connected_components
-from .dart_minhash import signatures
+from .dart_minhash import cells, signatures
 from .fingerprints import starts_inside, stretches, word_prints
 from .ngrams import MIX, mixed
 from .storage import stored
@@ -75,6 +76,43 @@ def similar(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.withColumn("alike", agree("one", "two"))
 
 
+def weighted_sets(rows: DataFrame) -> DataFrame:
+    """``id`` and ``cells`` (the weighted set of runs of words, as sorted unit cells) of texts with a word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches):
+            elements, owner = shingles(texts)
+            if not elements.size:
+                continue
+            cell, owner = cells(elements, owner)
+            cell = cell[np.lexsort((cell, owner))]
+            some, first = np.unique(owner, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(some)),
+                 pa.array([x.tobytes() for x in np.split(cell, first[1:])], pa.binary())], ["id", "cells"])
+
+    return rows.select("id", "text").mapInArrow(run, "id long, cells binary")
+
+
+def confirmed(links: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """The links (a, b) between texts whose exact weighted Jaccard index is at least ``least``."""
+    @F.pandas_udf("boolean")
+    def alike(one, two):
+        import pandas as pd
+
+        def index(a: bytes, b: bytes) -> float:
+            both = np.sort(np.frombuffer(a + b, np.uint64), kind="stable")
+            common = np.count_nonzero(both[1:] == both[:-1])
+            return common / (len(both) - common)
+
+        return pd.Series([index(a, b) >= least for a, b in zip(one, two)], dtype=bool)
+
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = weighted_sets(rows.dropDuplicates(["id"]).join(linked, "id", "left_semi"))
+    return (links.join(sets.select(F.col("id").alias("a"), F.col("cells").alias("one")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("cells").alias("two")), "b")
+            .where(alike("one", "two")).select("a", "b"))
+
+
 def first_links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
     """Links (a, b) that a first comparison within the buckets finds.
 
@@ -95,7 +133,7 @@ def first_links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
 
 
 def missed_links(nodes: DataFrame, roots: DataFrame, folder: str, least: float) -> DataFrame:
-    """Links (a, b) between the roots of classes that have similar nodes in one bucket.
+    """Links (a, b) between similar nodes of one bucket that are in different classes.
 
     Only buckets of several classes are read. A block holds about ``BLOCK_NODES`` nodes, so
     that a large bucket is spread over many tasks.
@@ -110,7 +148,7 @@ def missed_links(nodes: DataFrame, roots: DataFrame, folder: str, least: float)
 
     def blocks(part: DataFrame, count: str, name: str) -> DataFrame:
         return (part.groupBy("key", "outer_blocks", F.pmod(F.xxhash64("id", "key"), count).alias("block"))
-                .agg(F.collect_list(F.struct("root", "signature")).alias(name)))
+                .agg(F.collect_list(F.struct("id", "root", "signature")).alias(name)))
 
     outer = blocks(rows.where("root <> main"), "outer_blocks", "one").drop("outer_blocks")
     every = (blocks(rows, "blocks", "two").drop("block")
@@ -119,20 +157,25 @@ def missed_links(nodes: DataFrame, roots: DataFrame, folder: str, least: float)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in zip(batch.column("one"), batch.column("two")):
-                (a, one), (b, two) = ((x.values.field("root").to_numpy(), np.frombuffer(
-                    b"".join(x.values.field("signature").to_pylist()), "<u2").reshape(len(x), -1)) for x in pair)
-                near = [np.unique(b[((two == x).mean(1) >= least) & (b != root)]) for root, x in zip(a, one)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(a, [len(x) for x in near])), pa.array(np.concatenate(near))], ["a", "b"])
+                (a, own, one), (b, other, two) = (
+                    (x.values.field("id").to_numpy(), x.values.field("root").to_numpy(), np.frombuffer(
+                        b"".join(x.values.field("signature").to_pylist()), "<u2").reshape(len(x), -1)) for x in pair)
+                near = [b[((two == x).mean(1) >= least) & (other != root)] for root, x in zip(own, one)]
+                a, b = np.repeat(a, [len(x) for x in near]), np.concatenate(near)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return stored(outer.join(every, ["key", "block"]).select("one", "two").mapInArrow(compare, "a long, b long")
                   .distinct(), f"{folder}/missed-links")
 
 
-def classes(nodes: DataFrame, folder: str, least: float) -> DataFrame:
-    """``node`` and ``root`` for all nodes that similarity links to a smaller one, directly or through others."""
-    roots = connected_components(first_links(nodes, folder, least))
-    missed = missed_links(nodes, roots, folder, least)
+def classes(nodes: DataFrame, folder: str, least: float,
+            confirm: Callable[[DataFrame], DataFrame] = lambda links: links) -> DataFrame:
+    """``node`` and ``root`` for all nodes that similarity links to a smaller one, directly or through others.
+
+    ``least`` holds for the estimates; ``confirm`` picks the links that count.
+    """
+    roots = connected_components(confirm(first_links(nodes, folder, least)))
+    missed = confirm(missed_links(nodes, roots, folder, least))
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
 
 
@@ -143,14 +186,14 @@ def text_id(text: str = "text"):
 def classify(docs: DataFrame, least: float = 0.8, slack: float = 0.05) -> DataFrame:
     """Add ``class_key`` to each row: equal for equal texts, and for texts linked by similarity.
 
-    Similarity is the weighted Jaccard index of runs of five words, estimated from 256
-    coordinates; ``slack`` is two standard errors of that estimate. Texts without a
-    word (null ones too) form a class of their own for each different text.
+    Similarity is the weighted Jaccard index of runs of five words. Pairs whose estimate from
+    256 coordinates is at most ``slack`` (two standard errors) too low are computed exactly, and
+    linked from ``least`` on. Texts without a word (null ones too) form a class of their own for each different text.
     """
     folder = new_workspace(docs.sparkSession, "near-duplicates")
     rows = docs.select("text").withColumn("id", text_id())
     nodes = stored(signed(rows).dropDuplicates(["id"]), f"{folder}/nodes")
-    roots = classes(nodes, folder, least - slack)
+    roots = classes(nodes, folder, least - slack, lambda links: confirmed(links, rows, least))
     names = [c for c in docs.columns if c.lower() != "class_key"]
     return (docs.select(*names, text_id().alias("_id")).join(roots.withColumnRenamed("node", "_id"), "_id", "left")
             .select(*names, F.coalesce("root", "_id").alias("class_key")))

@@ -139,6 +139,18 @@ def test_near_duplicates_join_and_others_stay_apart(spark):
     assert near_duplicates.classify(docs.limit(0)).count() == 0
 
 
+def test_texts_just_below_the_limit_stay_apart(spark):
+    """Twenty texts on one template, each two 0.78 alike, and one more that is 0.83 like the first."""
+    pick = np.random.default_rng(8)
+    words = lambda n: [str(x) for x in pick.integers(0, 10**6, n)]
+    template = words(263)
+    texts = [template + words(37) for _ in range(20)]
+    texts.append(texts[0][:273] + words(27))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    key = {r.doc_id: r.class_key for r in near_duplicates.classify(docs).collect()}
+    assert key[0] == key[20] and len(set(key.values())) == 20
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
