@@ -109,18 +109,32 @@ def random_strings(text: str, ratios: list[float], threshold: float) -> Column:
     return located(F.col(text), CANDIDATE, F.col("_runs"), len(PATTERNS), accept)
 
 
+def uncovered(span: Column, base: Column) -> Column:
+    """The parts of a span that none of the spans ``base`` covers; these are sorted by start."""
+    def upto(done, end):
+        part = F.struct(done["at"].alias("start"), span["rank"].alias("rank"), end.alias("end"))
+        return F.when(done["at"] < end, F.concat(done["spans"], F.array(part))).otherwise(done["spans"])
+
+    begin = F.struct(span["start"].alias("at"), no_spans().alias("spans"))
+    return F.aggregate(base, begin, lambda done, x: F.struct(
+        F.greatest(done["at"], x["end"]).alias("at"), upto(done, F.least(x["start"], span["end"])).alias("spans")),
+        lambda done: upto(done, span["end"]))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Add ``secrets``: spans (start, end, kind) of all secrets in a text, by start, then kind.
 
     Positions count code points; ends are exclusive. Spans of the models never overlap
-    those of the patterns. A null text has no secrets.
+    those of the patterns: where a pattern matches a part of a random string, the rest of
+    the string is a secret of its own. A null text has no secrets.
     """
     columns = [c for c in docs.columns if c.lower() != "secrets"]
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in columns]).alias("_row"),
                        F.coalesce(docs[text], F.lit("")).alias("_text"))
     rows = pattern_spans(rows, "_text").withColumn("_runs", all_matches("_text", CANDIDATE))
     rows = rows.withColumn("more", random_strings("_text", ratios, threshold))
-    apart = F.filter("more", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    rows = rows.withColumn("base", F.sort_array("base"))
+    apart = F.flatten(F.transform("more", lambda x: uncovered(x, F.col("base"))))
     spans = F.transform(F.sort_array(F.concat("base", apart)), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"),
         F.get(F.array(*map(F.lit, KINDS)), x["rank"]).alias("kind")))
