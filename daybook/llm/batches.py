@@ -29,9 +29,12 @@ def annotate(docs: DataFrame, setup: Callable[[], Callable[[list], dict]], field
     fields = T._parse_datatype_string(fields) if isinstance(fields, str) else fields
     new = {name.lower() for name in fields.names}
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    kept = F.struct(*[docs[f"`{c}`"] for c in keep]) if keep else F.struct(F.lit(0).alias("none"))
+    others = [c for c in keep if c.lower() != text.lower()]  # the text travels once, beside the other columns
+    kept = F.struct(*[docs[f"`{c}`"] for c in others]) if others else F.struct(F.lit(0).alias("none"))
     rows = docs.select(kept.alias("row"), docs[text].alias("text"))
-    schema = T.StructType([rows.schema["row"], *fields.fields])
+    passed = ["row"] + ["text"] * (len(others) < len(keep))
+    schema = T.StructType([*[rows.schema[c] for c in passed],
+                           *[T.StructField(f"new_{k}", f.dataType) for k, f in enumerate(fields)]])
     types = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,24 +42,26 @@ def annotate(docs: DataFrame, setup: Callable[[], Callable[[list], dict]], field
         for part, texts in slices(batches):
             found = function(texts)
             arrays = [pa.array(found[f.name], f.type) for f in types]
-            yield pa.RecordBatch.from_arrays([part.column("row"), *arrays], ["row", *types.names])
+            yield pa.RecordBatch.from_arrays([*map(part.column, passed), *arrays], schema.names)
 
     out = rows.mapInArrow(run, schema)
-    return out.select(*([F.col("row.*")] if keep else []), *[F.col(f"`{c}`") for c in fields.names])
+    return out.select(*[out["row"][c].alias(c) if c in others else out["text"].alias(c) for c in keep],
+                      *[out[f"new_{k}"].alias(name) for k, name in enumerate(fields.names)])
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Cut Arrow batches into parts of about ``chars`` characters, each with its texts as a list.
 
-    The texts may lie in a struct, in its field ``text``.
+    The texts may lie in a struct, in its field ``text``, or be lists of numbers instead.
     """
     for batch in batches:
         column, start, size = batch.column(text), 0, 0
         plain = column.field("text") if pa.types.is_struct(column.type) else column
-        lengths = pc.binary_length(plain).to_pylist()
-        for end, length in enumerate(lengths, 1):
-            size += length or 0
+        length = pc.list_value_length if pa.types.is_list(plain.type) else pc.binary_length
+        lengths = length(plain).to_pylist()
+        for end, own in enumerate(lengths, 1):
+            size += own or 0
             if size >= chars or end == len(lengths):
                 part = batch.slice(start, end - start)
                 yield part, part.column(text).to_pylist()

@@ -157,6 +157,21 @@ def encode(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFra
     return annotate(docs, setup, "token_ids array<int>", keep)
 
 
+def encode_and_verify(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and ``restored``: whether the decoded ids give the text again."""
+    def setup():
+        bpe = vocabulary(path)
+
+        def run(texts: list) -> dict:
+            lists = bpe.encode(texts)
+            return {"token_ids": [ids.astype(np.int32) for ids in lists],
+                    "restored": [bpe.decode(ids.tolist()) == (t or "").encode() for ids, t in zip(lists, texts)]}
+
+        return run
+
+    return annotate(docs, setup, "token_ids array<int>, restored boolean", keep)
+
+
 def digests(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
     """Encode and decode each row's whole text; add the number of ids and checksums of both directions."""
     def setup():
