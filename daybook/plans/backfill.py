@@ -53,7 +53,7 @@ from daybook.plans.warehouse import (
     line_order,
 )
 from daybook.session import path_join
-from daybook.sources import files, fs
+from daybook.sources import files
 
 
 @dataclass
@@ -101,9 +101,7 @@ def run_orders_range(warehouse: Warehouse, snapshots: DataFrame, first, last) ->
         return
     _, passing = passing_batches(snapshots, first, last)
     orders = latest_version(passing, cols=ORDER_COLUMNS[1:]).select(*ORDER_COLUMNS)
-    if warehouse.orders.exists():
-        orders = upsert_by_key(warehouse.orders.read(), orders, ["order_id"])
-    warehouse.orders.commit(orders)
+    warehouse.orders.merge(orders, lambda old, new: upsert_by_key(old, new, ["order_id"]))
 
 
 def day_versions(snapshots: DataFrame, first: dt.date, last: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +150,7 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
     stored_orders = warehouse.orders.read(version_before)
     stored_lines = warehouse.lines.read(with_load=True)
     has_stored = version_before is not None and stored_orders.limit(1).count() > 0
-    has_stored_lines = fs.has_data_files(spark, warehouse.lines.path) and stored_lines.limit(1).count() > 0
+    has_stored_lines = bool(warehouse.lines.loads()) and stored_lines.limit(1).count() > 0
 
     latest = versions.where(F.col("valid_to").isNull())
     known = latest.select("order_id", "first_date")
@@ -195,11 +193,8 @@ def run_range(spark: SparkSession, warehouse: Warehouse, snapshots: DataFrame, f
         ))
     completed = [s.date for s in statuses if s.completed]
 
-    # Orders table: latest passing version per order, over the stored table.
-    final_orders = latest.select(*ORDER_COLUMNS)
-    if has_stored:
-        final_orders = stored_orders.join(latest.select("order_id"), "order_id", "left_anti").unionByName(final_orders)
-    warehouse.orders.commit(final_orders)
+    # Orders table: latest passing version per order, over the stored ones.
+    warehouse.orders.merge(latest.select(*ORDER_COLUMNS), lambda old, new: upsert_by_key(old, new, ["order_id"]))
 
     # Lines of completed dates, numbered above every stored id, date by date.
     rows = flagged.where(F.col("execution_date").isin(completed)).select(

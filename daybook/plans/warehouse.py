@@ -1,7 +1,7 @@
 """The warehouse and its single-date loads, summary and priced report.
 
 * ``load_orders``        -- project one date's order extract, keep the earliest
-  extracted row per order, and upsert it by ``order_id`` as a new table version.
+  extracted row per order, and upsert it by ``order_id``, which rewrites only the key ranges it touches.
 * ``load_order_details`` -- convert one date's feed rows to warehouse types,
   check the whole batch (overflow, unknown orders) before writing anything,
   number the rows above every stored id, and write them as one load.
@@ -40,7 +40,7 @@ from daybook.plans.specs import (
 from daybook.session import path_join
 from daybook.sources import files
 from daybook.sources.snapshots import MissingSnapshot
-from daybook.sources.tables import LoadTable, VersionedTable
+from daybook.sources.tables import KeyRangeTable, LoadTable
 
 
 class LoadError(RuntimeError):
@@ -73,12 +73,12 @@ def as_utc(now: dt.datetime | None) -> dt.datetime:
 
 
 class Warehouse:
-    """The two warehouse tables under one root folder."""
+    """The two warehouse tables under one root folder; orders lie in ranges of ``2 ** range_bits`` ids."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, range_bits: int = 20):
         self.spark = spark
         self.root = root
-        self.orders = VersionedTable(spark, path_join(root, "warehouse_orders"), ORDERS_SCHEMA)
+        self.orders = KeyRangeTable(spark, path_join(root, "warehouse_orders"), ORDERS_SCHEMA, "order_id", range_bits)
         self.lines = LoadTable(spark, path_join(root, "warehouse_order_details"), LINES_SCHEMA)
 
     def ensure(self) -> None:
@@ -114,8 +114,7 @@ def load_orders(warehouse: Warehouse, extract: DataFrame, logical_date) -> int:
         raise LoadError(f"order batch {date_text(logical_date)}: {stats['null_ids']} null order ids, "
                         f"{stats['long_ids']} customer ids over {CUSTOMER_ID_LIMIT} characters")
     warehouse.ensure()
-    merged = upsert_by_key(warehouse.orders.read(), order_batch(extract), ["order_id"])
-    return warehouse.orders.commit(merged)
+    return warehouse.orders.merge(order_batch(extract), lambda old, new: upsert_by_key(old, new, ["order_id"]))
 
 
 def convert_lines(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,40 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right under ``path``; empty when it does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()) if fs.exists(jpath) else []
+
+
+def matching_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the folders that a pattern with ``*`` names."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(jpath) or [] if s.isDirectory())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file; it gets its name once it is complete. Fails if the name is taken."""
+    fs, jpath = _fs_and_path(spark, path)
+    draft = jpath.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if fs.exists(jpath) or not fs.rename(draft, jpath):
+        raise FileExistsError(path)
+
+
 def has_success_marker(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 

@@ -1,26 +1,34 @@
 """Warehouse tables on plain Parquet.
 
 Parquet has no MERGE, no identity columns and no transactions, and a job may
-not overwrite the folder it is reading. Two layouts give safe writes:
+not overwrite the folder it is reading. Three layouts give safe writes:
 
 * ``VersionedTable`` -- every change writes the whole new content to the next
   numbered folder ``v=000001``; readers take the highest folder that carries
   Spark's ``_SUCCESS`` marker, so a half-written version is never read.
-* ``LoadTable`` -- an append-only table with one partition per load id.
-  Rewriting a load id replaces that load only (dynamic partition overwrite),
-  so a retried load never stores its rows twice, while a new load id appends.
+* ``KeyRangeTable`` -- a keyed table cut into ranges of its key; a change writes
+  only the ranges that it touches, and the files of all others stay in place.
+* ``LoadTable`` -- an append-only table with one folder per load. Writing a load
+  id again replaces that load only, so a retried load never stores its rows
+  twice, while a new load id appends.
+
+The last two keep a ``FolderList`` of the folders that are current.
 
 One writer per table is assumed, as for the daily job itself.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.session import path_join
 from daybook.sources import fs
+from daybook.sources.folders import FolderList
 
 
 class VersionedTable:
@@ -61,65 +69,94 @@ class VersionedTable:
         return number
 
 
+class KeyRangeTable:
+    """A table with a unique whole-number key, in ranges of ``2 ** range_bits`` keys.
+
+    A range thus never holds more rows than that, however large the table grows, and a
+    change costs as much as the ranges that its keys lie in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, range_bits: int = 20):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.range_of = F.shiftright(F.col(key).cast("long"), range_bits)
+        self.current = FolderList(spark, path)
+
+    def versions(self) -> list[int]:
+        return self.current.versions()
+
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def ensure(self) -> None:
+        """Create the table empty when it has no version yet; leave an existing one alone."""
+        if not self.exists():
+            self.current.replace({}, whole=True)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._rows(self.current.read(version).values())
+
+    def _rows(self, folders: Iterable[str | None]) -> DataFrame:
+        folders = [f for f in folders if f]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _written(self, rows: DataFrame) -> dict[str, str]:
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        target = path_join(self.path, f"write-{uuid.uuid4().hex}")
+        (rows.select(*cols, self.range_of.alias("key_range")).repartition("key_range")
+         .write.partitionBy("key_range").parquet(target))
+        return {name.split("=")[1]: path_join(target, name) for name in fs.list_subdirs(self.spark, target)}
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the table's whole new content and return the version's number."""
+        return self.current.replace(self._written(df), whole=True)
+
+    def merge(self, batch: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Replace the ranges that hold a key of ``batch`` by ``merged(their rows, batch)``.
+
+        Returns the new version's number.
+        """
+        touched = [str(r[0]) for r in batch.select(self.range_of).distinct().collect()]  # a number for each range
+        current = self.current.read()
+        new = self._written(merged(self._rows(current.get(k) for k in touched), batch)) if touched else {}
+        return self.current.replace({k: new.get(k) for k in touched})
+
+
 class LoadTable:
     """Append-only table with one folder per load id and attempt.
 
-    Layout: ``<path>/load_id=<id>/attempt=<n>/part-*.parquet``. A load is
-    written to a new attempt folder and marked ``_COMMITTED`` once the write
-    has succeeded; readers take each load's newest committed attempt. Writing
-    a load id again therefore replaces that load for every reader (a retried
-    load is never stored twice), while nothing an earlier run wrote is deleted.
+    Layout: ``<path>/load_id=<id>/attempt=<unique>/part-*.parquet``. A load is
+    written to a new attempt folder, which is listed as the load's current one
+    once the write has succeeded. Writing a load id again therefore replaces that
+    load for every reader, while nothing an earlier run wrote is deleted.
     """
 
-    MARKER = "_COMMITTED"
-
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  load_column: str = "load_id"):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.load_column = load_column
-
-    def _load_dir(self, load_id: str) -> str:
-        return path_join(self.path, f"{self.load_column}={load_id}")
-
-    def _attempts(self, load_id: str) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in fs.list_subdirs(self.spark, self._load_dir(load_id))
-                      if n.startswith("attempt="))
-
-    def _committed(self, load_id: str) -> str | None:
-        for n in reversed(self._attempts(load_id)):
-            folder = path_join(self._load_dir(load_id), f"attempt={n}")
-            if fs.exists(self.spark, path_join(folder, self.MARKER)):
-                return folder
-        return None
+        self.current = FolderList(spark, path)
 
     def loads(self) -> list[str]:
-        prefix = f"{self.load_column}="
-        names = [n[len(prefix):] for n in fs.list_subdirs(self.spark, self.path) if n.startswith(prefix)]
-        return [n for n in names if self._committed(n)]
+        return sorted(self.current.read())
 
     def ensure(self) -> None:
-        if not fs.exists(self.spark, self.path):
-            jvm = self.spark.sparkContext._jvm
-            jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-            jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+        if not self.current.versions():
+            self.current.replace({})
 
     def read(self, with_load: bool = False) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField(self.load_column, T.StringType()),
-                                                        T.StructField("attempt", T.IntegerType())])
-        chosen = []
-        for load_id in self.loads():
-            folder = self._committed(load_id)
-            chosen.append((load_id, int(folder.rsplit("=", 1)[1])))
-        if not chosen or not fs.has_data_files(self.spark, self.path):
-            df = self.spark.createDataFrame([], full)
+                                                        T.StructField("attempt", T.StringType())])
+        folders = [f for f in self.current.read().values() if f]
+        if folders:
+            df = self.spark.read.schema(full).option("basePath", self.path).parquet(*folders)
         else:
-            # One scan of the table; rows of superseded attempts are dropped by a join with the
-            # small table of each load's newest committed attempt (one row per load).
-            newest = self.spark.createDataFrame(chosen, f"{self.load_column} string, attempt int")
-            df = (self.spark.read.schema(full).parquet(self.path)
-                  .join(F.broadcast(newest), [self.load_column, "attempt"], "left_semi"))
+            df = self.spark.createDataFrame([], full)
         df = df.drop("attempt")
         return df if with_load else df.drop(self.load_column)
 
@@ -130,21 +167,15 @@ class LoadTable:
         first, so each task writes the files of one or two loads instead of a
         small file for every load. A listed load without rows becomes empty.
         """
-        attempt = 1 + max([0] + [a for n in load_ids for a in self._attempts(n)])
+        attempt = uuid.uuid4().hex
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         out = df.select(*cols, F.col(self.load_column).cast("string"), F.lit(attempt).alias("attempt"))
         if order_by:
             out = out.repartitionByRange(self.load_column, order_by)
         out.write.mode("append").partitionBy(self.load_column, "attempt").parquet(self.path)
-        self._mark(load_ids, attempt)
+        written = fs.matching_dirs(self.spark, path_join(self.path, f"{self.load_column}=*", f"attempt={attempt}"))
+        folders = {f.split("/")[-2].split("=", 1)[1]: f for f in written}
+        self.current.replace({load_id: folders.get(load_id) for load_id in load_ids})
 
     def write_load(self, df: DataFrame, load_id: str) -> None:
         self.write_loads(df.withColumn(self.load_column, F.lit(load_id)), [load_id])
-
-    def _mark(self, load_ids: list[str], attempt: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for load_id in load_ids:
-            marker = jvm.org.apache.hadoop.fs.Path(
-                path_join(self._load_dir(load_id), f"attempt={attempt}", self.MARKER))
-            marker.getFileSystem(conf).create(marker, True).close()
