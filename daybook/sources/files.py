@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from daybook.sources import fs
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -63,25 +65,15 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(path)
 
 
-def with_file_order(df: DataFrame) -> DataFrame:
-    """Add columns that order rows as they stand in their files.
-
-    CSV has no row index, so the order is (file, split start, read order),
-    the last from ``monotonically_increasing_id``, which increases with the
-    read order inside a task. Sort on ``_file_order`` to restore file order.
-    """
-    from pyspark.sql import functions as F
-
-    return df.select("*", F.struct(
-        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id()).alias("_file_order"))
-
-
 def csv_head(spark: SparkSession, path: str, n: int, schema: T.StructType) -> DataFrame:
-    """The first ``n`` data rows of the CSV files under ``path``, in file order.
+    """The first ``n`` data rows of the CSV files under ``path``, in the order of their names.
 
-    A top-n sort: each task keeps its own first ``n`` rows, and only those meet
-    in the final merge.
+    Files are opened one after another, only until ``n`` rows are found. The head is small
+    by its nature: its rows pass through the driver.
     """
-    df = with_file_order(read_csv(spark, path, schema))
-    return df.orderBy("_file_order").limit(n).drop("_file_order")
+    rows: list = []
+    for file in fs.file_paths(spark, path):
+        if len(rows) >= n:
+            break
+        rows += read_csv(spark, file, schema).take(n - len(rows))
+    return spark.createDataFrame(rows, schema)

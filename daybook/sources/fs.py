@@ -38,6 +38,13 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()) if fs.exists(jpath) else []
 
 
+def file_paths(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the visible files right under ``path``, by name; of a file, its own."""
+    fs, jpath = _fs_and_path(spark, path)
+    paths = [s.getPath() for s in fs.listStatus(jpath) if s.isFile()]
+    return [p.toString() for p in sorted(paths, key=lambda p: p.getName()) if not p.getName().startswith((".", "_"))]
+
+
 def matching_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Full paths of the folders that a pattern with ``*`` names."""
     fs, jpath = _fs_and_path(spark, pattern)

@@ -1,16 +1,19 @@
-"""Dated Parquet snapshots: one folder per table and logical date.
-
-Layout: ``<root>/<table>/execution_date=YYYY-MM-DD/attempt=N/part-*.parquet``.
-Each write of a date goes to a new attempt folder and readers take the
-highest attempt that carries Spark's ``_SUCCESS`` marker, so a rerun replaces
-the date's snapshot for every reader without deleting what an earlier run
-wrote, and a write that died half way is never read. An empty content still
-writes a schema-only file, so the columns survive.
+"""Dated Parquet snapshots: each table has the rows of every logical date as they were then.
+
+Layout: ``<root>/<table>/write=<unique>/execution_date=YYYY-MM-DD/part-*.parquet``. Every write
+goes to new folders; a ``FolderList`` then names those that make up each date. So a rerun
+replaces the date's snapshot for every reader without deleting what an earlier run wrote, and
+a write that died half way is never read. An empty content still writes a schema-only file, so
+the columns survive.
+
+A date may consist of several parts, such as the micro-batches of a stream. Writing a part
+again replaces that part alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 
 from daybook.session import path_join
 from daybook.sources import fs
+from daybook.sources.folders import FolderList
 
 
 class MissingSnapshot(RuntimeError):
@@ -30,22 +34,12 @@ def _date_text(logical_date) -> str:
     return str(logical_date)
 
 
-def snapshot_path(root: str, table: str, logical_date) -> str:
-    """The folder holding every attempt of one table's snapshot for one date."""
-    return path_join(root, table, f"execution_date={_date_text(logical_date)}")
-
-
-def _attempts(spark: SparkSession, date_dir: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in fs.list_subdirs(spark, date_dir) if n.startswith("attempt="))
+def _new_write(root: str, table: str) -> str:
+    return path_join(root, table, f"write={uuid.uuid4().hex}")
 
 
-def latest_attempt(spark: SparkSession, date_dir: str) -> str | None:
-    """The newest complete attempt under a date folder, or None."""
-    for n in reversed(_attempts(spark, date_dir)):
-        path = path_join(date_dir, f"attempt={n}")
-        if fs.has_success_marker(spark, path):
-            return path
-    return None
+def _date_of(part: str) -> str:
+    return part.split("/", 1)[0]
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, logical_date,
@@ -57,52 +51,80 @@ def write_snapshot(df: DataFrame, root: str, table: str, logical_date,
     """
     from pyspark.sql import Observation
 
-    date_dir = snapshot_path(root, table, logical_date)
-    done = _attempts(df.sparkSession, date_dir)
-    target = path_join(date_dir, f"attempt={(done[-1] + 1) if done else 1}")
-    if not count_rows:
-        df.write.mode("errorifexists").parquet(target)
-        return None
+    date = _date_text(logical_date)
+    target = path_join(_new_write(root, table), f"execution_date={date}")
     obs = Observation(f"rows_{table}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-    return int(obs.get["rows"])
+    rows = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count_rows else df
+    rows.write.parquet(target)
+    _replace_dates(df.sparkSession, root, table, [date], {date: target})
+    return int(obs.get["rows"]) if count_rows else None
+
+
+def write_part(rows: DataFrame, root: str, table: str, part: str) -> None:
+    """Add rows, each under its ``execution_date``, as one part of the dates' snapshots.
+
+    Writing the same part again, as a stream does with a batch that was cut off, replaces its rows.
+    """
+    folders = _written_dates(rows, root, table)
+    parts = FolderList(rows.sparkSession, path_join(root, table))
+    gone = {name: None for name in parts.read() if name.endswith(f"/{part}")}
+    parts.replace(gone | {f"{date}/{part}": folder for date, folder in folders.items()})
+
+
+def rewrite_dates(rows: DataFrame, root: str, table: str, dates: list) -> None:
+    """Replace the snapshots of exactly these dates by ``rows``, each under its ``execution_date``, all at once."""
+    folders = _written_dates(rows, root, table)
+    _replace_dates(rows.sparkSession, root, table, [_date_text(d) for d in dates], folders)
+
+
+def _written_dates(rows: DataFrame, root: str, table: str) -> dict[str, str]:
+    target = _new_write(root, table)
+    rows.write.partitionBy("execution_date").parquet(target)
+    return {name.split("=", 1)[1]: path_join(target, name) for name in fs.list_subdirs(rows.sparkSession, target)}
+
+
+def _replace_dates(spark: SparkSession, root: str, table: str, dates: list[str], folders: dict[str, str]) -> None:
+    parts = FolderList(spark, path_join(root, table))
+    gone = {name: None for name in parts.read() if _date_of(name) in dates}
+    parts.replace(gone | folders)
 
 
-def snapshot_dates(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Dates with a complete snapshot of ``table``."""
-    out = []
-    for n in fs.list_subdirs(spark, path_join(root, table)):
-        if n.startswith("execution_date=") and latest_attempt(spark, path_join(root, table, n)):
-            out.append(n.split("=", 1)[1])
+def snapshot_folders(spark: SparkSession, root: str, table: str) -> dict[str, list[str]]:
+    """The current folders of each date with a snapshot."""
+    out: dict[str, list[str]] = {}
+    for name, folder in sorted(FolderList(spark, path_join(root, table)).read().items()):
+        if folder:
+            out.setdefault(_date_of(name), []).append(folder)
     return out
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, logical_date,
                   schema: T.StructType | None = None, with_position: bool = False) -> DataFrame:
     """One table's snapshot for one date; raises ``MissingSnapshot`` when absent."""
-    target = latest_attempt(spark, snapshot_path(root, table, logical_date))
-    if target is None:
+    folders = snapshot_folders(spark, root, table).get(_date_text(logical_date))
+    if not folders:
         raise MissingSnapshot(f"no snapshot of {table} for {_date_text(logical_date)}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(target)
+    df = reader.parquet(*folders)
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_src_file"),
                        F.col("_metadata.row_index").alias("_src_row"))
     return df
 
 
-def read_snapshots(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """All dates of one table (their newest complete attempts), with ``execution_date``.
+def read_snapshots(spark: SparkSession, root: str, table: str, schema: T.StructType,
+                   dates: list | None = None) -> DataFrame:
+    """All dates of one table, or the given ones, with ``execution_date``, as one scan.
 
-    The attempt folders are listed on the driver (one per date) and read as
-    one scan; a filter on ``execution_date`` prunes whole dates.
+    A filter on ``execution_date`` prunes whole dates.
     """
-    base = path_join(root, table)
-    paths = [latest_attempt(spark, path_join(base, f"execution_date={d}")) for d in snapshot_dates(spark, root, table)]
-    full = T.StructType(list(schema.fields) + [T.StructField("execution_date", T.DateType()),
-                                               T.StructField("attempt", T.IntegerType())])
+    wanted = None if dates is None else {_date_text(d) for d in dates}
+    paths = [f for date, folders in snapshot_folders(spark, root, table).items()
+             if wanted is None or date in wanted for f in folders]
+    fields = [f for f in schema.fields if f.name != "execution_date"]
+    full = T.StructType([*fields, T.StructField("execution_date", T.DateType()), T.StructField("write", T.StringType())])
     if not paths:
-        return spark.createDataFrame([], full).drop("attempt")
-    return spark.read.schema(full).option("basePath", base).parquet(*paths).drop("attempt")
+        return spark.createDataFrame([], full).drop("write")
+    return spark.read.schema(full).option("basePath", path_join(root, table)).parquet(*paths).drop("write")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from daybook.plans.specs import ORDERS_SCHEMA
-from daybook.plans.warehouse import Warehouse, load_orders
+from daybook.plans.specs import FEED_SCHEMA, ORDERS_SCHEMA
+from daybook.plans.warehouse import Warehouse, load_order_details, load_orders
+from daybook.sources.files import csv_head
+from daybook.sources.snapshots import read_snapshot, read_snapshots, write_part, write_snapshot
 from daybook.sources.tables import KeyRangeTable, LoadTable
+from daybook.streaming.feed import read_feed_stream, snapshot_stream
 from daybook.streaming.orders import upsert_stream
-from tests.builders import SNAPSHOT_SCHEMA, day, order, snapshots
+from tests.builders import SNAPSHOT_SCHEMA, day, lines, order, snapshots
 
 
 def test_a_day_of_orders_leaves_other_key_ranges_in_place(spark, tmp_path):
@@ -53,3 +56,36 @@ def test_a_load_written_again_replaces_only_itself(spark, tmp_path):
         ("2024-01-01.1", 1), ("2024-01-02.1", 4)]
     table.write_loads(rows.limit(0).withColumn("load_id", F.lit("")), ["2024-01-02.1"])
     assert table.read().count() == 1 and table.loads() == ["2024-01-01.1", "2024-01-02.1"]
+
+
+def test_loads_read_what_a_stream_stored(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load_orders(warehouse, snapshots(spark, [order(1, 1), order(2, 1)]), day(1))
+    source, root, checkpoint = (str(tmp_path / x) for x in ("source", "snapshots", "checkpoint"))
+
+    def arrive(rows):
+        lines(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        snapshot_stream(read_feed_stream(spark, source), root, checkpoint).awaitTermination(120)
+
+    arrive([(1, 7, 2.0, 1.0, 0.0, day(1)), (1, 7, 2.0, 1.0, 0.0, day(1)), (9, 9, 1.0, 1.0, 0.0, day(2))])
+    arrive([(2, 8, 3.0, 1.0, 0.0, day(1))])  # the date goes on in a second batch
+    replayed = lines(spark, [(2, 8, 3.0, 1.0, 0.0, day(1))])
+    write_part(replayed, root, "order_details", f"{checkpoint}#1")
+    feed = read_snapshot(spark, root, "order_details", day(1), schema=FEED_SCHEMA, with_position=True)
+    stored = load_order_details(warehouse, feed, day(1)).collect()
+    assert sorted((r.order_id, r.product_id) for r in stored) == [(1, 7), (1, 7), (2, 8)]
+    assert read_snapshots(spark, root, "order_details", FEED_SCHEMA).count() == 4
+    write_snapshot(feed.select(*FEED_SCHEMA.names).limit(1), root, "order_details", day(1))  # a batch job's rerun
+    assert read_snapshot(spark, root, "order_details", day(1)).count() == 1
+
+
+def test_the_head_of_csv_files_opens_no_later_file(spark, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    header = ",".join(FEED_SCHEMA.names)
+    (folder / "b.csv").write_text(header + "\n3,1,1.5,1,0\n4,1,1.5,1,0\n")
+    (folder / "a.csv").write_text(header + "\n2,1,1.5,1,0\n1,,NaN,1,0\n")
+    (folder / "c.csv").write_text(header + "\nnot,a,number,in,sight\n")  # fails whoever parses it
+    assert [r.order_id for r in csv_head(spark, str(folder), 3, FEED_SCHEMA).collect()] == [2, 1, 3]
+    assert [r.order_id for r in csv_head(spark, str(folder / "a.csv"), 9, FEED_SCHEMA).collect()] == [2, 1]
+    assert csv_head(spark, str(folder), 0, FEED_SCHEMA).count() == 0
