@@ -114,12 +114,20 @@ class KeyRangeTable:
         """Write ``df`` as the table's whole new content and return the version's number."""
         return self.current.replace(self._written(df), whole=True)
 
+    def _ranges(self, keys: DataFrame) -> list[str]:
+        return [str(r[0]) for r in keys.select(self.range_of).distinct().collect()]  # a number for each range
+
+    def read_ranges(self, keys: DataFrame) -> DataFrame:
+        """The rows of all ranges that hold one of the keys."""
+        current = self.current.read()
+        return self._rows(current.get(k) for k in self._ranges(keys))
+
     def merge(self, batch: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Replace the ranges that hold a key of ``batch`` by ``merged(their rows, batch)``.
 
         Returns the new version's number.
         """
-        touched = [str(r[0]) for r in batch.select(self.range_of).distinct().collect()]  # a number for each range
+        touched = self._ranges(batch)
         current = self.current.read()
         new = self._written(merged(self._rows(current.get(k) for k in touched), batch)) if touched else {}
         return self.current.replace({k: new.get(k) for k in touched})

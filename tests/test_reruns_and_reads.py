@@ -97,9 +97,10 @@ def test_streamed_lines_survive_orders_that_run_ahead(spark, tmp_path):
         extracts.where(own).coalesce(1).write.mode("append").parquet(f"{tmp_path}/orders")
         for n in range(3):
             feed.where(own & (F.col("product_id") == n)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
-    query = order_stream.join_lines_to_orders(
+    join = order_stream.LineOrderJoin(spark, f"{tmp_path}/joined")
+    query = join.start(
         feed_stream.read_feed_stream(spark, f"{tmp_path}/lines", files_per_batch=6),
         order_stream.read_extract_stream(spark, f"{tmp_path}/orders", extracts.schema, files_per_batch=6),
-        f"{tmp_path}/joined", f"{tmp_path}/checkpoint")
+        f"{tmp_path}/checkpoint")
     assert query.awaitTermination(300)
-    assert spark.read.parquet(f"{tmp_path}/joined").count() == 36
+    assert join.result().count() == 36
