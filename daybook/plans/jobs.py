@@ -32,6 +32,7 @@ from daybook.plans.warehouse import (
     Warehouse,
     as_date,
     as_utc,
+    loadable_lines,
     metrics_row,
     priced_report,
     write_report,
@@ -128,6 +129,25 @@ def load_order_details(spark: SparkSession, folder: str, logical_date=None,
     return load_lines(ws.warehouse, feed, d, now=now)
 
 
+def load_order_details_retry(spark: SparkSession, folder: str, failed="2024-01-17", retried="2024-01-20",
+                             now: dt.datetime | None = dt.datetime(2024, 12, 21, 13, 17)) -> DataFrame:
+    """Load the lines of a date whose load failed, after the daily runs have gone on to the date ``retried``.
+
+    The feed comes again without the rows that still can't load. Returns the lines that the retry
+    stores, with the highest id stored before it; none if the date's load hadn't failed.
+    """
+    ws = Workspace(spark, folder, "retry-lines")
+    d = as_date(failed)
+    outcome = ws.load_through(retried, now=now)
+    last_id = ws.warehouse.lines.read().agg(F.max("order_detail_id").alias("previous_max_id")).first()[0]
+    feed = ws.feed.where(F.col("execution_date") == F.lit(d))
+    if outcome is not None and d in outcome.completed:
+        stored = ws.warehouse.lines.read().limit(0)
+    else:
+        stored = load_lines(ws.warehouse, loadable_lines(ws.warehouse, feed), d, now=now)
+    return stored.withColumn("previous_max_id", F.lit(last_id).cast("long"))
+
+
 def run_metrics(spark: SparkSession, folder: str, logical_date=None,
                 now: dt.datetime | None = None) -> DataFrame:
     """The run summary for the date, written as one JSON object under it."""
@@ -382,6 +402,23 @@ def load_entity(spark: SparkSession, manifest: DataFrame, entity: str = "order_d
     return upsert_entity(target, data, keys)
 
 
+def load_entities(spark: SparkSession, manifest: DataFrame, schemas: dict, runs: int = 2) -> DataFrame:
+    """Load the CSV files of every manifest entity into its own table, as each of ``runs`` daily runs does.
+
+    ``schemas`` has the columns of each entity. Rows are upserted on the manifest's keys; an
+    entity without keys has all its rows appended in every run. Returns, for each entity, the
+    rows of its files and those of its table after the last run.
+    """
+    root, counts = new_workspace(spark, "entities"), []
+    for entry in manifest.select("entity", "path", "keys").collect():  # a row for each file to load
+        data = files.read_csv(spark, entry["path"], schemas[entry["entity"]])
+        table = VersionedTable(spark, path_join(root, entry["entity"]), data.schema)
+        for _ in range(runs):
+            upsert_entity(table, data, list(entry["keys"]))
+        counts.append((entry["entity"], data.count(), table.read().count()))
+    return spark.createDataFrame(counts, "entity string, rows_read long, rows_stored long")
+
+
 def capped_extract(spark: SparkSession, folder: str, cap: int | None = 3,
                    table: str = "customers") -> DataFrame:
     """At most ``cap`` unchanged rows of a source table; ``None`` gives all rows."""

@@ -117,6 +117,20 @@ def load_orders(warehouse: Warehouse, extract: DataFrame, logical_date) -> int:
     return warehouse.orders.merge(order_batch(extract), lambda old, new: upsert_by_key(old, new, ["order_id"]))
 
 
+def line_fits() -> Column:
+    """Whether all values of a feed row fit the warehouse's types."""
+    return fits_decimal("unit_price", 10, 2) & fits_int("quantity") & fits_decimal("discount", 4, 2)
+
+
+def loadable_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The feed rows that a load accepts: their values fit, and their order, if they name one, is known."""
+    fitting = feed.where(line_fits())
+    named = fitting.where("order_id IS NOT NULL")
+    known = join_dimension(warehouse.orders.read().select("order_id"), named.select("order_id").distinct(),
+                           "order_id", "left_semi")
+    return named.join(known, "order_id", "left_semi").unionByName(fitting.where("order_id IS NULL"))
+
+
 def convert_lines(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Feed rows in warehouse types, with ``_fits`` false when a value overflows its type.
 
@@ -124,15 +138,13 @@ def convert_lines(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     rounded half away from zero; null and NaN become null and always fit.
     """
     keep = [c for c in (keep or []) if c in feed.columns]
-    fits = (fits_decimal("unit_price", 10, 2) & fits_int("quantity")
-            & fits_decimal("discount", 4, 2))
     return feed.select(
         F.col("order_id").cast("long").alias("order_id"),
         F.col("product_id").cast("int").alias("product_id"),
         to_decimal("unit_price", 10, 2).alias("unit_price"),
         to_rounded_int("quantity").alias("quantity"),
         to_decimal("discount", 4, 2).alias("discount"),
-        fits.alias("_fits"),
+        line_fits().alias("_fits"),
         *keep,
     )
 
