@@ -18,6 +18,9 @@ BOILERPLATE = ("all rights reserved", "cookie policy", "accept cookies", "privac
                "share this", "follow us on", "lorem ipsum", "powered by")
 NAVIGATION = r"(?i)^\W*(home|menu|login|log in|sign in|search|next|previous|back to top|skip to content|read more)\b"
 
+SEPARATORS = r"\s[|/>»›·•-]\s"
+CLOSED = r"""[.!?:;,"')\]…。！？：；，、”’»」』]\s*$"""
+
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
@@ -45,11 +48,17 @@ def repeated_words(docs: DataFrame, words: str) -> DataFrame:
 
 
 def is_prose(line: Column) -> Column:
-    """False for lines of navigation, boilerplate or loose labels."""
+    """False for lines of navigation, boilerplate or loose labels.
+
+    The first word alone makes no navigation: such a line also is short or has separators,
+    and no punctuation closes it.
+    """
     size = F.length(line)
     marks = F.regexp_count(line, F.lit(SYMBOLS))
-    label = ~line.rlike(r"""[.!?:;,"')\]…。]\s*$""") & ~line.rlike(r"(\S+\s+){4}\S")
-    return ~(label | line.rlike(NAVIGATION) | F.lower(line).rlike("|".join(BOILERPLATE)) | (marks * 10 > size))
+    is_open = ~line.rlike(CLOSED)
+    label = is_open & ~line.rlike(r"(\S+\s+){4}\S")
+    menu = is_open & line.rlike(NAVIGATION) & (~line.rlike(r"(\S+\s+){7}\S") | line.rlike(SEPARATORS))
+    return ~(label | menu | F.lower(line).rlike("|".join(BOILERPLATE)) | (marks * 10 > size))
 
 
 def clean(docs: DataFrame, most_lost: float = 0.5, text: str = "text") -> DataFrame:

@@ -17,7 +17,9 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 PATTERNS = [("assign", ASSIGNED, 12), ("access", r"AKIA[A-Z0-9]+", 18), ("hex", r"[0-9a-f]{16,}", 16)]
 KINDS = [*[kind for kind, _, _ in PATTERNS], "random"]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+LEAST_RANDOM = 20  # characters of a random string
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}"
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z_-]{4,}|[0-9/_-]{4,})(?![A-Za-z0-9+/_=-])"
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -67,46 +69,44 @@ def transitions(strings: DataFrame) -> list:
             .where(F.col("pair").rlike(f"^[{ALPHABET}]{{2}}$")).groupBy("random", "pair").count().collect())
 
 
-def fit(strings: DataFrame) -> list[float]:
+def fit(strings: DataFrame, weight: float = 5.0) -> list[float]:
     """Log-likelihood ratio of each transition, random over ordinary, from labelled strings.
 
-    Transitions that a class never shows count as half of one. Without samples of a class,
-    its characters follow each other with equal chances.
+    How often a character follows any other of its class counts like ``weight`` samples more.
+    So a character that ordinary strings hardly ever have speaks against them, whatever
+    stands before it. Without samples of a class, its characters all have equal chances.
     """
     count = {(row["random"], row["pair"]): row["count"] for row in transitions(strings)}
-    ratios = []
-    for a in ALPHABET:
-        total = {label: sum(count.get((label, a + b), 0) + 0.5 for b in ALPHABET) for label in (True, False)}
-        ratios += [math.log((count.get((True, a + b), 0) + 0.5) / total[True])
-                   - math.log((count.get((False, a + b), 0) + 0.5) / total[False]) for b in ALPHABET]
-    return ratios
+    chances = {}
+    for label in (True, False):
+        table = [[count.get((label, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        follows = [sum(column) + 0.5 for column in zip(*table)]
+        any_other = [n / sum(follows) for n in follows]
+        chances[label] = [(n + weight * p) / (sum(row) + weight) for row in table for n, p in zip(row, any_other)]
+    return [math.log(p / q) for p, q in zip(chances[True], chances[False])]
 
 
 def labelled_strings(docs: DataFrame, documents: int = 4000) -> DataFrame:
     """Labelled samples from at most ``documents`` texts: values of pattern matches are random strings,
-    words without digits are ordinary ones. The bound is on training rows only."""
+    words without digits and numbers without letters are ordinary ones. The bound is on training rows only."""
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text")
     secrets = F.concat(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1)),
                        *[all_matches("text", pattern) for _, pattern, _ in PATTERNS[1:]])
     random = sample.select(F.explode(secrets).alias("value"), F.lit(True).alias("random")).where("length(value) >= 12")
-    plain = F.array_distinct(all_matches("text", r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{4,}(?![A-Za-z0-9+/_=-])"))
+    plain = F.array_distinct(all_matches("text", ORDINARY))
     return random.union(sample.select(F.explode(plain).alias("value"), F.lit(False).alias("random")))
 
 
-def random_strings(text: str, ratios: list[float], threshold: float) -> Column:
-    """Spans of long runs of key characters whose mean ratio is over ``threshold``."""
+def looks_random(run: Column, ratios: list[float], threshold: float) -> Column:
+    """Whether a run of key characters is long enough, has a letter, and has a mean ratio over ``threshold``."""
     table = F.split(F.lit(" ".join(map(repr, ratios))), " ").cast("array<double>")
-
-    def accept(run):
-        codes = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
-        total = F.aggregate(codes, start, lambda done, c: F.struct(
-            c.alias("last"), (done["sum"] + F.when(done["last"] >= 0, F.get(table, done["last"] * len(ALPHABET) + c))
-                              .otherwise(0.0)).alias("sum")))["sum"]
-        return total > threshold * (F.length(run) - 1)
-
-    return located(F.col(text), CANDIDATE, F.col("_runs"), len(PATTERNS), accept)
+    codes = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
+    total = F.aggregate(codes, start, lambda done, c: F.struct(
+        c.alias("last"), (done["sum"] + F.when(done["last"] >= 0, F.get(table, done["last"] * len(ALPHABET) + c))
+                          .otherwise(0.0)).alias("sum")))["sum"]
+    return (F.length(run) >= LEAST_RANDOM) & run.rlike("[A-Za-z]") & (total > threshold * (F.length(run) - 1))
 
 
 def uncovered(span: Column, base: Column) -> Column:
@@ -125,16 +125,21 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5, t
     """Add ``secrets``: spans (start, end, kind) of all secrets in a text, by start, then kind.
 
     Positions count code points; ends are exclusive. Spans of the models never overlap
-    those of the patterns: where a pattern matches a part of a random string, the rest of
-    the string is a secret of its own. A null text has no secrets.
+    those of the patterns: where a pattern matches a part of a run of key characters, the
+    models judge each rest of it on its own. A null text has no secrets.
     """
     columns = [c for c in docs.columns if c.lower() != "secrets"]
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in columns]).alias("_row"),
                        F.coalesce(docs[text], F.lit("")).alias("_text"))
     rows = pattern_spans(rows, "_text").withColumn("_runs", all_matches("_text", CANDIDATE))
-    rows = rows.withColumn("more", random_strings("_text", ratios, threshold))
-    rows = rows.withColumn("base", F.sort_array("base"))
-    apart = F.flatten(F.transform("more", lambda x: uncovered(x, F.col("base"))))
+    every = located(F.col("_text"), CANDIDATE, F.col("_runs"), len(PATTERNS), lambda run: F.lit(True))
+    rows = rows.withColumn("more", every).withColumn("base", F.sort_array("base"))
+
+    def random_parts(span: Column, run: Column) -> Column:
+        return F.filter(uncovered(span, F.col("base")), lambda x: looks_random(
+            F.substring(run, x["start"] - span["start"] + 1, x["end"] - x["start"]), ratios, threshold))
+
+    apart = F.flatten(F.zip_with("more", "_runs", random_parts))
     spans = F.transform(F.sort_array(F.concat("base", apart)), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"),
         F.get(F.array(*map(F.lit, KINDS)), x["rank"]).alias("kind")))
