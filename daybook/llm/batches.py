@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
@@ -43,6 +44,9 @@ def annotate(docs: DataFrame, setup: Callable[[], Callable[[list], dict]], field
             found = function(texts)
             arrays = [pa.array(found[f.name], f.type) for f in types]
             yield pa.RecordBatch.from_arrays([*map(part.column, passed), *arrays], schema.names)
+        # The worker goes on to other tasks, perhaps of another function: free what this one remembers.
+        del function
+        gc.collect()
 
     out = rows.mapInArrow(run, schema)
     return out.select(*[out["row"][c].alias(c) if c in others else out["text"].alias(c) for c in keep],

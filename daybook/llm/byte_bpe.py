@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from base64 import b64decode
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -144,10 +145,17 @@ def vocabulary(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def encoder(path: str) -> ByteBpe:
+    """The vocabulary with an empty table of words, whose memory ends with the task."""
+    bpe = copy(vocabulary(path))
+    bpe.pieces, bpe.words = TokenMemo(bpe.encode_pieces), TokenMemo(bpe.encode_words)
+    return bpe
+
+
 def encode(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids``, the ids of each row's whole text; a null text has none."""
     def setup():
-        bpe = vocabulary(path)
+        bpe = encoder(path)
 
         def run(texts: list) -> dict:
             return {"token_ids": [ids.astype(np.int32) for ids in bpe.encode(texts)]}
@@ -160,7 +168,7 @@ def encode(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFra
 def encode_and_verify(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids`` as ``encode`` does, and ``restored``: whether the decoded ids give the text again."""
     def setup():
-        bpe = vocabulary(path)
+        bpe = encoder(path)
 
         def run(texts: list) -> dict:
             lists = bpe.encode(texts)
@@ -175,7 +183,7 @@ def encode_and_verify(docs: DataFrame, path: str, keep: list[str] | None = None)
 def digests(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
     """Encode and decode each row's whole text; add the number of ids and checksums of both directions."""
     def setup():
-        bpe = vocabulary(path)
+        bpe = encoder(path)
         names = [str(k) for k in range(len(bpe.tokens))]
 
         def run(texts: list) -> dict:

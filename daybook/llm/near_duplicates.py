@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import join_dimension
 from daybook.session import new_workspace
 
 from .batches import slices
@@ -29,6 +30,7 @@ from .storage import stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 8
+ORDERS = 2
 BLOCK_NODES = 200
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -107,7 +109,8 @@ def confirmed(links: DataFrame, rows: DataFrame, least: float) -> DataFrame:
         return pd.Series([index(a, b) >= least for a, b in zip(one, two)], dtype=bool)
 
     linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = weighted_sets(rows.dropDuplicates(["id"]).join(linked, "id", "left_semi"))
+    # Only the linked texts are shuffled, once for all their copies.
+    sets = weighted_sets(join_dimension(rows, linked, "id", "left_semi").dropDuplicates(["id"]))
     return (links.join(sets.select(F.col("id").alias("a"), F.col("cells").alias("one")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("cells").alias("two")), "b")
             .where(alike("one", "two")).select("a", "b"))
@@ -118,11 +121,12 @@ def first_links(nodes: DataFrame, folder: str, least: float) -> DataFrame:
 
     Each node is compared with the first and the last node of its buckets. In a bucket of up
     to three nodes these are all pairs; in larger ones the work still grows with the bucket.
-    The order depends on the band, so a node meets other partners in each bucket.
+    The order is one of ``ORDERS``, by band. So in the many buckets that a group of near copies
+    shares, a node meets some different partners, but not others in each of them.
     """
     prints = nodes.select("id", "signature")
-    members = nodes.select("id", F.explode("keys").alias("key"))
-    place = F.struct(F.xxhash64("id", "key").alias("turn"), "id")
+    members = nodes.select("id", F.posexplode("keys").alias("band", "key"))
+    place = F.struct(F.xxhash64("id", F.col("band") % ORDERS).alias("turn"), "id")
     ends = members.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
     pairs = (members.join(ends, "key").select("id", F.explode(F.array("low.id", "high.id")).alias("leader"))
              .where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
