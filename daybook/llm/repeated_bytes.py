@@ -6,11 +6,17 @@ first: in each string, the stretch with the lowest fingerprint stands for it. St
 only be equal where these stretches are. A context is a stretch with all strings that it
 stands for. Contexts equal as a whole need no sorting, and one of them stands for all;
 the suffixes of the others are sorted, and equal strings become neighbours.
+
+Around the edges of a passage that very many texts share, one stretch has very many
+different contexts. Those are cut into parts of few strings each, dealt by the bytes that
+all strings of a part hold, and judged again as contexts of their own. So no task sorts
+more than a bounded number of contexts of one stretch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +33,14 @@ from .suffix_sort import equal_prefixes
 
 SORTED_AT_ONCE = 2_000_000
 SEEN_AT_ONCE = 300_000
+# A stretch with more different contexts than this has them cut into parts of so many strings, then into single ones.
+CROWD = 2000
+PART_STRINGS = (10, 1)
 
 
 def contexts(rows: DataFrame, length: int) -> DataFrame:
     """Rows for the contexts of every text: print (of the stretch), context (a fingerprint of the
-    whole), id, sum, begin, and the number of strings that begin in it.
+    whole), id, sum, begin, the number of strings that begin in it, and the place of the stretch in its first string.
 
     Copies of a text have the same contexts; a task makes them once.
     """
@@ -69,12 +78,13 @@ def contexts(rows: DataFrame, length: int) -> DataFrame:
             whole = mixed(whole + mixed(count.astype(np.uint64)))
             columns = [prints[best[first]].view(np.int64), whole.view(np.int64),
                        ids[text[first]], sums[text[first]],
-                       (begin - bounds[text[first]]).astype(np.int32), count.astype(np.int32)]
+                       (begin - bounds[text[first]]).astype(np.int32), count.astype(np.int32),
+                       (best[first] - begin).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns],
-                                             ["print", "context", "id", "sum", "begin", "count"])
+                                             ["print", "context", "id", "sum", "begin", "count", "ahead"])
 
     return rows.select("id", "sum", "text").mapInArrow(
-        run, "print long, context long, id long, sum long, begin int, count int")
+        run, "print long, context long, id long, sum long, begin int, count int, ahead int")
 
 
 def equal_strings(sent: DataFrame, length: int) -> DataFrame:
@@ -121,6 +131,49 @@ def equal_strings(sent: DataFrame, length: int) -> DataFrame:
         run, "id long, sum long, begin int, end int")
 
 
+def judged(found: DataFrame, path: str) -> DataFrame:
+    """What becomes of each context: ``settled`` if an equal one exists elsewhere; ``sent`` if it must be compared
+    with different ones of its print, for which one of several equal contexts stands; ``crowded`` if those are many.
+    """
+    place = F.xxhash64("id", "sum", "begin")  # one number, so that Spark aggregates without sorting
+    kinds = found.groupBy("print", "context").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+    prints = kinds.groupBy("print").agg(F.count("*").alias("kinds"))
+    found = (found.join(kinds, ["print", "context"]).join(prints, "print")
+             .withColumn("settled", F.col("a") < F.col("b"))
+             .withColumn("sent", (F.col("kinds") > 1) & (~F.col("settled") | (F.col("a") == place))))
+    return stored(found.where("settled OR sent").select("print", "id", "sum", "begin", "count", "ahead", "settled",
+                                                        "sent", (F.col("kinds") > CROWD).alias("crowded")), path)
+
+
+def with_bytes(found: DataFrame, rows: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """The given contexts with their ``bytes``; one row of a group of copies gives them for all."""
+    # Copies that several tasks read have their contexts as often; the set holds each once.
+    wanted = (found.groupBy("id", "sum").agg(F.collect_set(F.struct("print", "begin", "count", "ahead")).alias("at"))
+              .join(copies.select("id", "sum", "owner"), ["id", "sum"], "left"))
+    return (rows.join(wanted, ["id", "sum"]).where("owner IS NULL OR owner = doc_id")
+            .select("id", "sum", F.encode("text", "utf-8").alias("all"), F.explode("at").alias("x"))
+            .select("x.print", "id", "sum", "x.begin", "x.count", "x.ahead",
+                    F.expr(f"substring(all, x.begin + 1, x.count + {length - 1})").alias("bytes")))
+
+
+def parts(found: DataFrame, strings: int, length: int) -> DataFrame:
+    """Cut contexts into parts of at most so many strings each, as contexts of their own.
+
+    A part takes the strings that hold the stretch at certain places. Equal strings hold it
+    at the same place, so they fall into the same part; and they have the bytes in common
+    that all strings of the part hold, so these make the new print.
+    """
+    cut = found.withColumn("part", F.explode(F.expr(
+        f"sequence(int((ahead - count + 1) div {strings}), int(ahead div {strings}))")))
+    cut = (cut.withColumn("most", F.least("ahead", F.col("part") * strings + strings - 1))
+           .withColumn("least", F.greatest(F.expr("ahead - count + 1"), F.col("part") * strings)))
+    common = F.expr(f"substring(bytes, ahead - part * {strings} + 1, {length - strings + 1})")
+    whole = F.expr(f"substring(bytes, ahead - most + 1, most - least + {length})")
+    return cut.select(F.xxhash64("print", "part", common).alias("print"),
+                      F.xxhash64("most", "least", whole).alias("context"), "id", "sum", F.expr("begin + ahead - most").alias("begin"),
+                      F.expr("most - least + 1").alias("count"), F.col("most").alias("ahead"))
+
+
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """Byte spans of each text (id, sum) that repeated strings cover, written to the shared folder."""
     folder = new_workspace(rows.sparkSession, "repeated-bytes")
@@ -129,25 +182,19 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
               .where((F.col("rows") > 1) & (F.col("size") >= length)))
     copies = stored(copies, f"{folder}/copies")
     found = contexts(rows, length)
-    place = F.xxhash64("id", "sum", "begin")  # one number, so that Spark aggregates without sorting
+    place = F.xxhash64("id", "sum", "begin")
     often = (found.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
              .select("print"))
     found = stored(found.join(often, "print", "left_semi"), f"{folder}/contexts")
-    kinds = found.groupBy("print", "context").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-    mixed_prints = kinds.groupBy("print").agg(F.count("*").alias("kinds"))
-    found = (found.join(kinds, ["print", "context"]).join(mixed_prints, "print")
-             .withColumn("settled", F.col("a") < F.col("b"))
-             .withColumn("sent", (F.col("kinds") > 1) & (~F.col("settled") | (F.col("a") == place))))
-    found = stored(found.where("settled OR sent").select("print", "id", "sum", "begin", "count", "settled", "sent"),
-                   f"{folder}/judged")
-    # Copies that several tasks read have their contexts as often; the set holds each once.
-    wanted = (found.where("sent").groupBy("id", "sum").agg(F.collect_set(F.struct("print", "begin", "count")).alias("at"))
-              .join(copies.select("id", "sum", "owner"), ["id", "sum"], "left"))
-    # One row of a group of copies gives its bytes for all.
-    sent = (rows.join(wanted, ["id", "sum"]).where("owner IS NULL OR owner = doc_id")
-            .select("id", "sum", F.encode("text", "utf-8").alias("all"), F.explode("at").alias("x"))
-            .select("x.print", "id", "sum", "x.begin", "x.count",
-                    F.expr(f"substring(all, x.begin + 1, x.count + {length - 1})").alias("bytes")))
+    levels = [judged(found, f"{folder}/judged")]
+    for strings in PART_STRINGS:
+        crowded = levels[-1].where("sent AND crowded")
+        if crowded.isEmpty():
+            break
+        cut = parts(with_bytes(crowded, rows, copies, length), strings, length)
+        levels.append(judged(stored(cut, f"{folder}/parts-{strings}"), f"{folder}/judged-{strings}"))
+    found = reduce(DataFrame.union, levels)
+    sent = with_bytes(found.where("sent AND NOT crowded"), rows, copies, length)
     # Copied texts go as a whole, so their own spans add nothing.
     spans = (equal_strings(sent, length)
              .union(found.where("settled").selectExpr("id", "sum", "begin", f"begin + count + {length - 1}"))

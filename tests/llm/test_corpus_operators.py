@@ -46,9 +46,7 @@ def test_repeated_words_against_brute_force(spark, length):
     assert found.columns[:4] == ["doc_id", "text", "id", "spans"]
 
 
-@pytest.mark.parametrize("length", [40, 100])
-def test_repeated_bytes_against_brute_force(spark, length):
-    rows = corpus(length)
+def check_repeated_bytes(spark, rows, length):
     data = [(t or "").encode() for _, t, _, _ in rows]
     count = Counter(d[at:at + length] for d in data for at in range(len(d) - length + 1))
     expected = Counter()
@@ -60,6 +58,30 @@ def test_repeated_bytes_against_brute_force(spark, length):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found.collect()) == expected
 
 
+@pytest.mark.parametrize("length", [40, 100])
+def test_repeated_bytes_against_brute_force(spark, length):
+    check_repeated_bytes(spark, corpus(length), length)
+
+
+@pytest.mark.parametrize("length", [40, 101])
+def test_a_passage_with_very_many_different_edges(spark, monkeypatch, length):
+    """Stretches with more than three different contexts are cut into parts; no sorting task gets more of them."""
+    most, sort = [], repeated_bytes.equal_strings
+
+    def watched(rows, length):
+        most.append(max((r["count"] for r in rows.groupBy("print").count().collect()), default=0))
+        return sort(rows, length)
+
+    monkeypatch.setattr(repeated_bytes, "CROWD", 3)
+    monkeypatch.setattr(repeated_bytes, "equal_strings", watched)
+    pick = np.random.default_rng(length)
+    letters = lambda n: "".join(pick.choice(list("ab "), n))
+    shared = letters(160)
+    rows = [(k, letters(k % 7) + shared[k % 3:160 - k % 5] + letters(30), "x", 0) for k in range(40)]
+    check_repeated_bytes(spark, rows + corpus(length), length)
+    assert most[0] <= 3
+
+
 def test_copies_of_a_text_are_sorted_once(spark, monkeypatch):
     """Forty copies share a passage with another text: each context's bytes go to one sorting task once."""
     sent, sort = [], repeated_bytes.equal_strings
