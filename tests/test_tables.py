@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from daybook.plans.specs import FEED_SCHEMA, ORDERS_SCHEMA
 from daybook.plans.warehouse import Warehouse, load_order_details, load_orders
-from daybook.sources.files import csv_head
+from daybook.sources.files import csv_head, open_together
 from daybook.sources.snapshots import read_snapshot, read_snapshots, write_part, write_snapshot
 from daybook.sources.tables import KeyRangeTable, LoadTable
 from daybook.streaming.feed import read_feed_stream, snapshot_stream
@@ -44,6 +44,17 @@ def test_a_streamed_batch_leaves_other_key_ranges_in_place(spark, tmp_path):
     assert table.read().count() == 32
 
 
+def test_files_of_all_folders_keep_the_order_of_the_rows(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, rows = spark.conf.get(name), spark.range(0, 1000, 1, 1).selectExpr("id", "id % 7 AS part")
+    with open_together(spark, 7):
+        assert int(spark.conf.get(name)) > 7  # at 7 Spark would sort
+        rows.write.partitionBy("part").csv(str(tmp_path / "out"))
+    assert spark.conf.get(name) == before
+    files = [f.read_text().split() for f in tmp_path.glob("out/part=*/*.csv")]
+    assert sorted(files) == sorted([str(k) for k in range(n, 1000, 7)] for n in range(7))
+
+
 def test_a_load_written_again_replaces_only_itself(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path), ORDERS_SCHEMA)
     rows = spark.createDataFrame([(k, f"C{k}", None, None) for k in range(4)], ORDERS_SCHEMA)
