@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from daybook.plans.specs import FEED_SCHEMA, ORDERS_SCHEMA
 from daybook.plans.warehouse import Warehouse, load_order_details, load_orders
+from daybook.operators.dedup import latest_version
 from daybook.sources.files import csv_head, open_together
 from daybook.sources.snapshots import read_snapshot, read_snapshots, write_part, write_snapshot
-from daybook.sources.tables import KeyRangeTable, LoadTable
+from daybook.sources.tables import KeyRangeTable, LayeredTable, LoadTable
 from daybook.streaming.feed import read_feed_stream, snapshot_stream
 from daybook.streaming.orders import upsert_stream
 from tests.builders import SNAPSHOT_SCHEMA, day, lines, order, snapshots
@@ -44,6 +45,19 @@ def test_a_streamed_batch_leaves_other_key_ranges_in_place(spark, tmp_path):
     assert table.read().count() == 32
 
 
+def test_many_small_changes_rewrite_few_rows(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), SNAPSHOT_SCHEMA, latest_version)
+    assert table.read().count() == 0
+    for n in range(1, 11):  # every change touches keys all over the table, and one comes twice
+        for _ in range(1 + (n == 3)):
+            table.add(snapshots(spark, [order(k, n, f"C{n}") for k in (0, n, 5_000_000 * n)]))
+    table.add(snapshots(spark, [order(0, 1, "old")]))
+    rows = {r.order_id: r.customer_id for r in table.read().collect()}
+    assert rows == {0: "C10"} | {k * n: f"C{n}" for n in range(1, 11) for k in (1, 5_000_000)}
+    # Twelve changes: eight layers became one, once.
+    assert len(list(tmp_path.glob("layer-*"))) == 13 and len(table.current.read()) == 5
+
+
 def test_files_of_all_folders_keep_the_order_of_the_rows(spark, tmp_path):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before, rows = spark.conf.get(name), spark.range(0, 1000, 1, 1).selectExpr("id", "id % 7 AS part")
