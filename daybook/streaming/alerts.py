@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.dedup import earliest_extracted
+from daybook.operators.joins import join_dimension
 from daybook.session import path_join
-from daybook.sources.tables import KeyRangeTable
+from daybook.sources.tables import LoadTable
 from daybook.streaming.state import StreamState, split_last_date
 
 OPEN = "order_id long, execution_date date, customer_id string, required_date date, shipped_date date"
@@ -39,21 +40,24 @@ def advance(waiting: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unless_stored(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows, and those new ones whose order has none yet."""
-    return old.unionByName(new.join(old.select("order_id"), "order_id", "left_anti"))
+    """Those new rows whose order has no stored one yet.
+
+    The stored rows are looked through where they lie, for the orders of the new ones only.
+    """
+    there = join_dimension(old.select("order_id"), new.select("order_id"), "order_id", "left_semi")
+    return new.join(there, "order_id", "left_anti")
 
 
 class OverdueAlerts:
     """One alert for each order, on the first date on which it was overdue.
 
     Only orders that wait to ship are carried from batch to batch, and the rows of the latest
-    date, which is judged once the next one begins. Alerts are stored by ranges of order ids,
-    of which a batch reads and writes only those of its own alerts.
+    date, which is judged once the next one begins. Each batch adds its new alerts to those stored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.state = StreamState(spark, path_join(root, "state"), waiting=OPEN, recent=RECENT)
-        self.stored = KeyRangeTable(spark, path_join(root, "alerts"), ALERTS, "order_id")
+        self.stored = LoadTable(spark, path_join(root, "alerts"), ALERTS, "batch")
 
     def start(self, extracts: DataFrame, checkpoint: str) -> StreamingQuery:
         """Read the extracts to their present end; a later start goes on from the checkpoint."""
@@ -64,10 +68,14 @@ class OverdueAlerts:
         recent = self.state.read("recent", batch_id)
         over, latest, _ = split_last_date(recent.unionByName(batch.where("order_id IS NOT NULL").select(*recent.columns)))
         waiting, alerts = advance(self.state.read("waiting", batch_id), over)
-        self.stored.merge(alerts, unless_stored)
+        alerts = alerts.persist()
+        earlier = self.stored.read(with_load=True).where(F.col("batch").cast("long") < batch_id)
+        self.stored.write_load(unless_stored(earlier, alerts), str(batch_id))
         self.state.write(batch_id, waiting=waiting, recent=latest)
+        alerts.unpersist()
 
     def alerts(self) -> DataFrame:
         """All alerts up to the latest date, as far as its rows have come."""
         _, last = advance(self.state.read("waiting"), self.state.read("recent"))
-        return unless_stored(self.stored.read(), last)
+        stored = self.stored.read()
+        return stored.unionByName(unless_stored(stored, last))
