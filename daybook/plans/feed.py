@@ -9,10 +9,21 @@ from daybook.functions.values import sales_amount
 from daybook.operators.joins import join_dimension
 from daybook.plans.specs import FEED_COLUMNS, read_table
 
+ROWS_PER_TASK = 250_000
+
+
+def by_order_and_product(feed: DataFrame) -> DataFrame:
+    """The feed dealt to tasks by order and product, so many that none gets much over ``ROWS_PER_TASK`` rows.
+
+    Feed lines seldom repeat. To group them as they are read would fill each task's memory
+    with nearly all of its rows; dealt like this, equal lines meet in small tasks.
+    """
+    return feed.repartition(max(1, -(-feed.count() // ROWS_PER_TASK)), "order_id", "product_id")
+
 
 def duplicate_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Feed values (five data columns) delivered more than once, with how often and on which dates."""
-    feed = read_table(spark, folder, "order_lines")
+    feed = by_order_and_product(read_table(spark, folder, "order_lines"))
     return (feed.groupBy(*FEED_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("execution_date").alias("dates"),
