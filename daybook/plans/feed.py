@@ -54,9 +54,9 @@ def daily_feed_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery date: rows, distinct lines, orders, null order ids and gross amount.
 
     Rows are first counted per (date, value); the per-date figures are then
-    sums and counts over those groups, so repeats are combined map-side.
+    sums and counts over those groups.
     """
-    feed = read_table(spark, folder, "order_lines")
+    feed = by_order_and_product(read_table(spark, folder, "order_lines"))
     per_value = feed.groupBy("execution_date", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return per_value.groupBy("execution_date").agg(
         F.sum("_n").cast("long").alias("feed_rows"),
