@@ -99,7 +99,7 @@ class HoldingLoad:
                                          group_col="loaded_date", buckets=buckets_for(most))
         bad = rows.where(~fits).select("raw.*")
         load_id = F.lit(rejected_on) if rejected_on else F.col("delivered_date")
-        self.stored.write_loads(numbered.withColumn("load_id", F.col("loaded_date")), loads, order_by="order_detail_id")
+        self.stored.write_loads(numbered.withColumn("load_id", F.col("loaded_date")), loads)
         self.rejected.write_loads(bad.withColumn("load_id", load_id), loads)
         if loads:
             self.held.write_load(rows.where(fits & ~stored).select("raw.*"), max(loads))

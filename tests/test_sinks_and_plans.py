@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from daybook.operators.surrogate import assign_surrogate_keys
+from daybook.operators.surrogate import assign_surrogate_keys, tasks_for
 from daybook.plans import sales
 from daybook.plans.specs import read_table
 from daybook.session import new_workspace, path_join
@@ -66,6 +66,14 @@ def test_line_numbering_is_not_a_single_partition_window(spark):
     assert text.count("SinglePartition") <= 1
 
 
+def test_numbered_groups_come_in_spans_of_ids(spark):
+    rows = spark.range(0, 1000, 1, 4).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    numbered = assign_surrogate_keys(rows, "sk", 0, [F.col("v")], group_col="g", buckets=64, tasks=tasks_for(1_000_000))
+    spans = sorted((r.first, r.last, r.n) for r in numbered.groupBy(F.spark_partition_id()).agg(
+        F.min("sk").alias("first"), F.max("sk").alias("last"), F.count("*").alias("n")).collect())
+    assert len(spans) == 4 and all(last - first + 1 == n < 400 for first, last, n in spans)
+
+
 def test_csv_head_keeps_file_order(spark):
     rows = [(i, 100 - i, float(i), 1.0, 0.0) for i in range(50)]
     df = spark.createDataFrame(rows, "order_id long, product_id int, unit_price double, quantity double, "
