@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.operators.surrogate import assign_surrogate_keys, tasks_for
 from daybook.plans import sales
 from daybook.plans.specs import read_table
+from daybook.plans.warehouse import priced_report
 from daybook.session import new_workspace, path_join
 from daybook.sources import files
 from daybook.sources.snapshots import read_snapshots, write_snapshot
@@ -74,6 +75,16 @@ def test_numbered_groups_come_in_spans_of_ids(spark):
     assert len(spans) == 4 and all(last - first + 1 == n < 400 for first, last, n in spans)
 
 
+def test_report_is_sorted_before_its_amounts_are_computed(spark):
+    orders = spark.range(9).selectExpr("id AS order_id", "'A' AS customer_id", "current_date() AS order_date",
+                                       "current_date() AS shipped_date")
+    stored = spark.range(9).selectExpr("id AS order_id", "1 AS product_id", "CAST(2 AS decimal(10,2)) AS unit_price",
+                                       "3 AS quantity", "CAST(0.5 AS decimal(4,2)) AS discount")
+    report = priced_report(orders, stored)
+    assert "total_amount" not in plan_text(report).split("rangepartitioning", 1)[1]
+    assert [(r.order_id, float(r.total_amount)) for r in report.collect()] == [(k, 3.0) for k in range(9)]
+
+
 def test_csv_head_keeps_file_order(spark):
     rows = [(i, 100 - i, float(i), 1.0, 0.0) for i in range(50)]
     df = spark.createDataFrame(rows, "order_id long, product_id int, unit_price double, quantity double, "
