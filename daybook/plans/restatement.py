@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.values import line_amount
+from daybook.operators.surrogate import tasks_for
 from daybook.plans.jobs import Workspace
 from daybook.plans.specs import ORDER_COLUMNS, REPORT_SCHEMA
 from daybook.plans.warehouse import as_date
@@ -24,7 +25,10 @@ def report_rows(ws: Workspace, last) -> DataFrame:
     lines = ws.warehouse.lines.read(with_load=True).where("order_id IS NOT NULL").select(
         "order_id", "product_id", "unit_price", "quantity", "discount",
         F.to_date(F.substring_index("load_id", ".", 1)).alias("loaded"))
-    pairs = versions.join(lines, "order_id").where("valid_to IS NULL OR loaded < valid_to")
+    # Report rows seldom repeat, so a task that groups them holds nearly all it gets: it gets a bounded number.
+    tasks = tasks_for(versions.count() + lines.count())
+    pairs = (versions.repartition(tasks, "order_id").join(lines.repartition(tasks, "order_id"), "order_id")
+             .where("valid_to IS NULL OR loaded < valid_to"))
     return pairs.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields[:-1]],
                         line_amount().alias("total_amount"), F.greatest("valid_from", "loaded").alias("since"),
                         F.col("valid_to").alias("until"))
@@ -35,11 +39,12 @@ def drift(rows: DataFrame, before, after) -> DataFrame:
 
     Copies are counted, not joined, so rows that occur many times in both cost one group each.
     """
-    def copies(date):
+    def there(date):
         d = F.lit(as_date(date))
-        return F.count_if((F.col("since") <= d) & (F.col("until").isNull() | (F.col("until") > d)))
+        return (F.col("since") <= d) & (F.col("until").isNull() | (F.col("until") > d))
 
-    return (rows.groupBy(*REPORT_SCHEMA.names).agg(copies(before).alias("copies_before"), copies(after).alias("copies_after"))
+    return (rows.where(there(before) | there(after)).groupBy(*REPORT_SCHEMA.names)
+            .agg(F.count_if(there(before)).alias("copies_before"), F.count_if(there(after)).alias("copies_after"))
             .where("copies_before != copies_after").orderBy("order_id"))
 
 

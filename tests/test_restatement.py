@@ -7,9 +7,12 @@ from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from daybook.operators import surrogate
 from daybook.plans.baskets import count_pairs
-from daybook.plans.jobs import orders_with_details
-from daybook.plans.restatement import report_drift, revenue_restatement
+from daybook.plans.jobs import Workspace, orders_with_details
+from daybook.plans.restatement import report_drift, report_rows, revenue_restatement
 from tests.builders import day, lines, order, snapshots, write_tables
 
 # Day 31 is the last of January, 60 of February; an order ships, gets another date, or comes late.
@@ -46,6 +49,15 @@ def test_drift_and_restatement_follow_from_the_reports(spark, tmp_path):
     assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
 
 
+def test_report_rows_are_grouped_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(surrogate, "ROWS_PER_TASK", 100)
+    folder = write_tables(spark, str(tmp_path), order_snapshots=snapshots(spark, [order(k, 1) for k in range(1000)]),
+                          order_lines=lines(spark, [(k, 7, 2.0, 3.0, 0.0, day(1)) for k in range(1000)]))
+    rows = report_rows(Workspace(spark, folder, "drift"), day(1))
+    sizes = [r[0] for r in rows.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 100
+
+
 def test_product_pairs_of_ordinary_and_very_large_orders(spark):
     dice = random.Random(2)
     orders = {k: {7, *dice.sample(range(60), dice.randrange(4))} for k in range(80)} | {100: set(range(150)), 101: {5}}
