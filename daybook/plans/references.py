@@ -17,6 +17,7 @@ from daybook.operators.dedup import latest_version
 from daybook.operators.joins import join_dimension
 from daybook.plans.specs import SOURCE_KEYS, read_table
 from daybook.session import new_workspace, path_join
+from daybook.sources import files
 
 # Each table's references: column and the table it names. Parents come before their children.
 REFERENCES = {
@@ -82,7 +83,8 @@ class ReferenceLoad:
         parents = {column: parents_within(rows, KEYS[table], column, path_join(self.root, "turns", table))
                    if parent == table else self.keys(parent) for column, parent in REFERENCES[table].items()}
         rows = judged(rows, parents)
-        rows.write.partitionBy("outcome").parquet(path_join(self.root, table))
+        with files.open_together(self.spark, len((LOADED, MISSING, SET_ASIDE))):  # no sort of all rows by outcome
+            rows.write.partitionBy("outcome").parquet(path_join(self.root, table))
         self.schemas[table] = rows.schema  # a table without rows has no file that tells it
 
     def rows(self, table: str) -> DataFrame:
@@ -104,11 +106,17 @@ class ReferenceLoad:
         return self.rows(table).agg(F.count("*").alias("rows_read"), *counts).select(F.lit(table).alias("table_name"), "*")
 
 
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's latest extracted row, whole.
+
+    The extracts are dealt by order first; else each task would sort all the wide rows it reads.
+    """
+    return latest_version(read_table(spark, folder, "order_snapshots").repartition("order_id"))
+
+
 def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the eight source tables, orders in their current version, and count what was loaded and set aside."""
     job = ReferenceLoad(spark, new_workspace(spark, "references"))
     for table in REFERENCES:
-        rows = latest_version(read_table(spark, folder, "order_snapshots")) if table == "orders" else read_table(
-            spark, folder, table)
-        job.load(table, rows)
+        job.load(table, current_orders(spark, folder) if table == "orders" else read_table(spark, folder, table))
     return reduce(DataFrame.union, [job.summary(table) for table in REFERENCES])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from daybook.plans import sql_text
-from daybook.plans.references import ReferenceLoad, load_source_tables
+from daybook.plans.references import ReferenceLoad, current_orders, load_source_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
@@ -30,3 +30,8 @@ def test_rows_below_a_missing_manager_go_and_loops_stay(spark, tmp_path):
     job.load("order_lines", spark.createDataFrame(delivered, "order_id long, quantity double"))
     assert rows_of(job.summary("order_lines")) == [("order_lines", 6, 4, 1, 1)]
     assert job.loaded("order_lines").columns == ["order_id", "quantity"]
+
+
+def test_extracts_are_dealt_by_order_before_they_are_sorted(spark):
+    plan = current_orders(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan.split("Exchange hashpartitioning(order_id", 1)[1]
