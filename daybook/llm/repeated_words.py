@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.session import new_workspace
@@ -60,9 +60,13 @@ def emit(rows: DataFrame, pick, columns: list[str]) -> DataFrame:
 
 def shared(windows: DataFrame, path: str) -> DataFrame:
     """The places of windows that also occur under another id, by document: begins, and whether an
-    earlier document has them. Written to ``path``, so that later steps don't repeat this one."""
-    ids = windows.groupBy("print").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    found = windows.join(ids.select("print", "first"), "print").select(
+    earlier document has them. Written to ``path``, so that later steps don't repeat this one.
+
+    The windows are made and shuffled once, for the ids that share one as well as for its places.
+    """
+    same = Window.partitionBy("print")
+    ids = windows.withColumn("first", F.min("id").over(same)).withColumn("last", F.max("id").over(same))
+    found = ids.where("first < last").select(
         "id", (F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias("sum"),
         F.struct(F.shiftright("place", 32).cast("int").alias("begin"), (F.col("first") < F.col("id")).alias("later"))
         .alias("window"))

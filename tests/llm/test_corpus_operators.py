@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
 
 import corpus_pipeline
-from daybook.llm import dart_minhash, near_duplicates, repeated_bytes, repeated_words
+from daybook.llm import dart_minhash, near_duplicates, repeated_bytes, repeated_words, storage
 from daybook.llm.components import connected_components
 from daybook.llm.suffix_sort import equal_prefixes
 
@@ -46,6 +47,23 @@ def test_repeated_words_against_brute_force(spark, length):
     assert found.columns[:4] == ["doc_id", "text", "id", "spans"]
 
 
+def test_repeated_words_makes_its_windows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeated_words, "stored", lambda rows, path: rows)
+    docs = spark.createDataFrame([(1, 5, "a b c d")], "id long, sum long, text string")
+    windows = repeated_words.emit(docs, lambda prints, bounds, part: (prints, np.arange(len(prints))), [])
+    plan = repeated_words.shared(windows, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_shuffles_are_freed_once_the_written_rows_are_open(spark, tmp_path, monkeypatch):
+    """Opening them is a job; until there is one, Spark's scheduler holds the files of the last shuffle."""
+    steps, free, read = [], storage.free_shuffles, DataFrameReader.parquet
+    monkeypatch.setattr(storage, "free_shuffles", lambda session: (steps.append("free"), free(session)))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: (steps.append("open"), read(self, *paths))[1])
+    rows = storage.stored(spark.range(1000).repartition(3, "id"), str(tmp_path / "rows"))
+    assert steps == ["free", "open", "free"] and rows.count() == 1000
+
+
 def check_repeated_bytes(spark, rows, length):
     data = [(t or "").encode() for _, t, _, _ in rows]
     count = Counter(d[at:at + length] for d in data for at in range(len(d) - length + 1))
